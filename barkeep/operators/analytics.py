@@ -70,7 +70,7 @@ def ewma_volatility(history: DataFrame, decay: float = 0.94) -> DataFrame:
 
     v1 = r1^2 and v_k = decay * v_(k-1) + (1 - decay) * r_k^2. The recurrence is
     linear, so v_k = decay^k * cumsum(a_j) with a_1 = r1^2 / decay and
-    a_j = (1 - decay) * r_j^2 / decay^j: a running window sum, evaluated in the
+    a_j = (1 - decay) * r_j^2 / decay^j (j > 1): a running window sum, evaluated in the
     JVM. All terms are positive, so the sum loses no precision to cancellation.
     """
     r = monthly_returns(history).where(F.col("ret").isNotNull()).select("symbol", "month", "ret")
@@ -78,7 +78,7 @@ def ewma_volatility(history: DataFrame, decay: float = 0.94) -> DataFrame:
     k = F.row_number().over(w)
     r = r.withColumn("_k", k)
     sq = F.col("ret") * F.col("ret")
-    a = F.when(F.col("_k") == 1, sq / F.lit(decay)).otherwise(F.lit(1.0 - decay) * sq) * F.pow(
+    a = F.when(F.col("_k") == 1, sq).otherwise(F.lit(1.0 - decay) * sq) * F.pow(
         F.lit(decay), -F.col("_k")
     )
     r = r.withColumn("_a", a)

@@ -10,7 +10,7 @@ from barkeep.functions.labels import is_valid_date_label
 from barkeep.functions.numbers import midpoint, parse_number, row_key
 from barkeep.plans.history_table import HistoryTable
 from barkeep.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA
-from barkeep.streaming.common import batch_folder_writer, event_time, file_stream, latest_per_key, read_batches, run
+from barkeep.streaming.common import batch_folder_writer, event_time, file_stream, hour_bucket, latest_per_key, read_batches, run
 
 # History rows carry the run that delivered them, so a late file of an
 # already applied run can be recognised as that run.
@@ -139,13 +139,13 @@ def run_bar_counts(
     workdir = workdir.rstrip("/")
     agg = (
         landing_stream(spark, source, pattern)
-        .withColumn("_t", event_time("landed_at"))
-        .withWatermark("_t", watermark)
-        .groupBy("run_id", F.window("_t", "1 hour").alias("w"))
+        .withColumn("_h", hour_bucket("landed_at"))
+        .withWatermark("_h", watermark)
+        .groupBy("run_id", "_h")
         .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("symbol").alias("_syms"))
         .select(
             "run_id",
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+            F.col("_h").cast("timestamp_ntz").alias("window_start"),
             "rows",
             F.size("_syms").cast("bigint").alias("symbols"),
         )
