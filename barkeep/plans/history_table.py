@@ -54,6 +54,7 @@ class HistoryTable:
         self.columns = [f.name for f in schema.fields]
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._made_here: set[str] = set()
+        self._read_version: int | None = None
         self._tag = hashlib.sha1(self.location.encode()).hexdigest()[:10]
 
     # -- commit log -------------------------------------------------------
@@ -74,8 +75,17 @@ class HistoryTable:
         return self.current() is not None
 
     def _claim(self, record: dict) -> dict:
-        cur = self.current()
-        record["version"] = 0 if cur is None else cur["version"] + 1
+        """Create the next commit record, on top of the version last read.
+
+        A writer that read version n claims n + 1; if another writer has
+        claimed it meanwhile, the change was computed from a stale version and
+        is refused rather than silently overwriting the other's work.
+        """
+        if self._read_version is not None:
+            record["version"] = self._read_version + 1
+        else:
+            cur = self.current()
+            record["version"] = 0 if cur is None else cur["version"] + 1
         path = f"{self._commit_dir()}/{record['version']:09d}.json"
         if not workspace.create_text(self.spark, path, json.dumps(record, sort_keys=True)):
             raise ConcurrentCommit(f"version {record['version']} of {self.location} was committed by another writer")
@@ -103,6 +113,7 @@ class HistoryTable:
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"history table at {self.location} does not exist")
+        self._read_version = cur["version"]
         parts = cur["folders"]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
@@ -168,6 +179,7 @@ class HistoryTable:
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"history table at {self.location} does not exist")
+        self._read_version = cur["version"]
         part = self._write_bucketed(df)
         self._claim({"folders": cur["folders"] + [part], "note": note, **extra})
         return self.read()

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
@@ -40,6 +41,8 @@ def norm(v, digits: int = 9):
 def duck_rows(folder: str, sql: str):
     con = duckdb.connect()
     for t in PROJECT_TABLES:
+        if not Path(f"{folder}/{t}.parquet").exists():
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     con.execute("SET TimeZone = 'UTC'")
     rel = con.sql(sql)
