@@ -38,15 +38,32 @@ def parse_series(payloads: DataFrame, only_ok_status: bool = False) -> DataFrame
     env = parse_envelope(F.col("body"))
     if only_ok_status:
         env = F.when(F.col("status") == 200, env)
-    df = payloads.withColumn("_env", env)
+    df = spread(payloads).withColumn("_env", env)
     df = df.withColumn("is_json", F.coalesce(envelope_is_object(F.col("_env")), F.lit(False)))
     df = df.withColumn("_member", F.when(F.col("is_json"), member_for_series(F.col("_env"), F.col("series"))))
     df = df.withColumn("has_series", F.col("is_json") & member_is_object(F.col("_member")))
-    df = df.withColumn(
-        "entries", F.when(F.col("has_series"), dedupe_labels_last_wins(parse_member(F.col("_member"))))
-    )
+    # Each parse step is its own column; Catalyst does not inline a JSON
+    # parse into several references, so every body is parsed once.
+    df = df.withColumn("_parsed", F.when(F.col("has_series"), parse_member(F.col("_member"))))
+    df = df.withColumn("entries", dedupe_labels_last_wins(F.col("_parsed")))
     df = df.withColumn("n_entries", F.when(F.col("has_series"), F.size("entries")))
-    return df.drop("_env", "_member")
+    return df.drop("_env", "_member", "_parsed")
+
+
+def spread(payloads: DataFrame) -> DataFrame:
+    """Give JSON parsing at least one task per core.
+
+    Response bodies are large and parsing them is CPU-bound, so a scan that
+    yields fewer partitions than the cluster has cores (one big file, few row
+    groups) is spread round-robin first. Scans that are already wide are left
+    alone, so at scale no shuffle is added.
+    """
+    if payloads.isStreaming:
+        return payloads
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
 
 
 def reject_reason() -> F.Column:
@@ -72,9 +89,12 @@ def explode_series(screened: DataFrame, keep=("request_id", "run_id", "series",
     Field order in the body does not matter and unknown fields are ignored; an
     absent field is NULL. Values are not trimmed or converted.
     """
-    kept = screened.where(F.col("kept"))
     cols = [c for c in keep if c in screened.columns]
-    rows = kept.select(*cols, F.explode("entries").alias("week_from", "_fields"))
+    # Only kept responses have non-empty entries, so exploding them directly
+    # is the same as filtering on ``kept`` first, without evaluating the
+    # parse once more in a pushed-down filter.
+    usable = F.when(F.col("reason").isNull(), F.col("entries"))
+    rows = screened.select(*cols, F.explode(usable).alias("week_from", "_fields"))
     return rows.select(
         *cols,
         "week_from",
