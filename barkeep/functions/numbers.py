@@ -25,8 +25,9 @@ def _col(c) -> Column:
 def parse_number(text) -> Column:
     """DOUBLE from price text, NULL unless it is a finite plain decimal."""
     t = F.trim(_col(text))
-    d = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    d = t.try_cast("double")
+    # The pattern excludes NaN; overflow to infinity is the only non-finite case.
+    return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def digits_only(text) -> Column:

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barkeep.plans.history_table import HistoryTable
+from barkeep.operators.payloads import spread
 from barkeep.sources.tables import read_project_table
 from barkeep.workspace import new_job_dir
 
 
+# Tables whose rows carry enough work (JSON bodies, text prices) that a scan
+# narrower than the cluster is worth spreading before the first operator.
+SPREAD_TABLES = ("api_payloads", "bar_landing")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_project_table(spark, folder, name)
+    df = read_project_table(spark, folder, name)
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 def history_path(folder: str) -> str:

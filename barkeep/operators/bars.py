@@ -19,8 +19,13 @@ class BatchRejected(Exception):
 
 
 def add_midpoint(df: DataFrame, open_col="open", close_col="close", out="avg") -> DataFrame:
-    """Add the DECIMAL(18,4) midpoint of the open and close texts."""
-    return df.withColumn(out, midpoint(parse_number(open_col), parse_number(close_col)))
+    """Add the DECIMAL(18,4) midpoint of the open and close texts.
+
+    The parsed numbers are columns of their own first, so each text is parsed
+    once per row however often the midpoint refers to it.
+    """
+    parsed = df.withColumn("_mo", parse_number(open_col)).withColumn("_mc", parse_number(close_col))
+    return parsed.withColumn(out, midpoint(F.col("_mo"), F.col("_mc"))).drop("_mo", "_mc")
 
 
 def add_key(df: DataFrame, symbol="symbol", week_from="week_from", out="pk") -> DataFrame:

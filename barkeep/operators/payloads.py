@@ -42,6 +42,9 @@ def parse_series(payloads: DataFrame, only_ok_status: bool = False) -> DataFrame
     df = df.withColumn("is_json", F.coalesce(envelope_is_object(F.col("_env")), F.lit(False)))
     df = df.withColumn("_member", F.when(F.col("is_json"), member_for_series(F.col("_env"), F.col("series"))))
     df = df.withColumn("has_series", F.col("is_json") & member_is_object(F.col("_member")))
+    # The envelope re-emits the member as compact JSON, so an object without
+    # entries is exactly "{}"; screening needs no parse of the member.
+    df = df.withColumn("_has_entries", F.col("has_series") & (F.col("_member") != F.lit("{}")))
     # Each parse step is its own column; Catalyst does not inline a JSON
     # parse into several references, so every body is parsed once.
     df = df.withColumn("_parsed", F.when(F.col("has_series"), parse_member(F.col("_member"))))
@@ -50,6 +53,10 @@ def parse_series(payloads: DataFrame, only_ok_status: bool = False) -> DataFrame
     return df.drop("_env", "_member", "_parsed")
 
 
+def screen_columns(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("reason", reject_reason()).withColumn("kept", F.col("reason").isNull())
+
+
 def spread(payloads: DataFrame) -> DataFrame:
     """Give JSON parsing at least one task per core.
 
@@ -73,14 +80,13 @@ def reject_reason() -> F.Column:
         .when(F.col("status") != 200, F.lit("http_error"))
         .when(~F.col("is_json"), F.lit("malformed_json"))
         .when(~F.col("has_series"), F.lit("missing_series"))
-        .when(F.coalesce(F.col("n_entries"), F.lit(0)) == 0, F.lit("empty_series"))
+        .when(~F.col("_has_entries"), F.lit("empty_series"))
     )
 
 
 def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Parse and give every response ``reason`` (NULL if usable) and ``kept``."""
-    parsed = parse_series(payloads, only_ok_status=True)
-    return parsed.withColumn("reason", reject_reason()).withColumn("kept", F.col("reason").isNull())
+    return screen_columns(parse_series(payloads, only_ok_status=True))
 
 
 def explode_series(screened: DataFrame, keep=("request_id", "run_id", "series", "symbol")) -> DataFrame:

@@ -93,7 +93,11 @@ def repair_null_keys(df: DataFrame, key: str = "pk") -> DataFrame:
 
 def ohlc_sanity_violations(landing: DataFrame) -> DataFrame:
     """Landed bars breaking at least one sanity rule, with the rules sorted."""
-    nums = {c: parse_number(c) for c in PRICE_COLUMNS}
+    landing = landing.select(
+        "run_id", "source_file", "symbol", "week_from", *PRICE_COLUMNS, "volume",
+        *[parse_number(c).alias(f"_n_{c}") for c in PRICE_COLUMNS],
+    )
+    nums = {c: F.col(f"_n_{c}") for c in PRICE_COLUMNS}
     any_null = F.lit(False)
     for c in PRICE_COLUMNS + ["volume"]:
         any_null = any_null | F.col(c).isNull()

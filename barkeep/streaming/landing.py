@@ -24,7 +24,8 @@ def landing_stream(spark: SparkSession, source: str, pattern: str = "*.parquet",
 
 def landed_bars(df: DataFrame) -> DataFrame:
     """Landed rows as history rows plus ``run_id``."""
-    o, c = parse_number("open"), parse_number("close")
+    df = df.withColumn("_o", parse_number("open")).withColumn("_c", parse_number("close"))
+    o, c = F.col("_o"), F.col("_c")
     return df.select(
         "week_from",
         o.alias("open"),

@@ -171,3 +171,12 @@ def test_rename_ignores_absent_names(spark):
     df = spark.createDataFrame([(1, "a")], "`1. open` int, other string")
     out = payloads.normalize_columns(df)
     assert out.columns == ["open", "other"]
+
+
+def test_empty_series_with_blanks(spark):
+    rows = [
+        ("AAA", "monthly", 200, '{"Monthly Time Series": {   }, "Meta Data": {}}', None),
+        ("BBB", "weekly", 200, '{"Weekly Time Series" : { "2024-01-05" : { } } }', None),
+    ]
+    got = {r["symbol"]: r["reason"] for r in payloads.screen_payloads(payload_rows(spark, rows)).collect()}
+    assert got == {"AAA": "empty_series", "BBB": None}
