@@ -110,8 +110,13 @@ def daily_history_load(
     run_id,
     workdir: str,
     notify: Callable[[dict], None] | None = None,
+    transform: Callable[[DataFrame], DataFrame] = derive_stage,
 ) -> LoadResult:
-    """One scheduled load of run ``run_id``'s monthly responses."""
+    """One scheduled load of run ``run_id``'s monthly responses.
+
+    ``transform`` turns the flattened raw bars into stage rows; the default
+    adds the midpoint and the key, and a caller may pass its own.
+    """
     workdir = workdir.rstrip("/")
     if run_id in history.applied_runs():
         status = record_status(history, f"{workdir}/status", run_id, "already_applied", None, notify)
@@ -127,7 +132,7 @@ def daily_history_load(
     bars = explode_series(screened, keep=("symbol",))
     stage_path = f"{workdir}/stage/run_id={run_id}"
     made_here = {stage_path}
-    stage = write_stage(derive_stage(bars), stage_path)
+    stage = write_stage(transform(bars), stage_path)
     conformed = conform_to_target(stage)
 
     n_rows = conformed.count()
