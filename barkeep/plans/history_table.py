@@ -52,11 +52,31 @@ class HistoryTable:
         self.key = key
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._buckets = buckets
         self._made_here: set[str] = set()
         self._read_version: int | None = None
         self._tag = hashlib.sha1(self.location.encode()).hexdigest()[:10]
 
+    @property
+    def buckets(self) -> int:
+        """Bucket count of the table's rewrites, fixed once chosen.
+
+        An explicit value wins; otherwise the count recorded by an earlier
+        version is kept (so versions stay co-located with each other and with
+        equally bucketed tables), else ``barkeep.history.buckets`` from the
+        session, else the cluster's default parallelism.
+        """
+        if self._buckets:
+            return self._buckets
+        for c in reversed(self.commits()):
+            for part in c.get("folders", []):
+                if part.get("buckets"):
+                    self._buckets = int(part["buckets"])
+                    return self._buckets
+        conf = self.spark.conf.get("barkeep.history.buckets", None)
+        self._buckets = int(conf) if conf else self.spark.sparkContext.defaultParallelism
+        return self._buckets
+
     # -- commit log -------------------------------------------------------
     def _commit_dir(self) -> str:
         return f"{self.location}/_commits"
@@ -135,19 +155,20 @@ class HistoryTable:
     def _write_bucketed(self, df: DataFrame) -> dict:
         folder = self._new_folder()
         table = self._catalog_name(folder)
+        buckets = self.buckets
         # Hash-partition on the key into exactly the bucket count first, so each
         # task writes one bucket file instead of one file per bucket.
-        laid_out = df.select(*self.columns).repartition(self.buckets, self.key)
+        laid_out = df.select(*self.columns).repartition(buckets, self.key)
         (
             laid_out.write.format("parquet")
-            .bucketBy(self.buckets, self.key)
+            .bucketBy(buckets, self.key)
             .sortBy(self.key)
             .option("path", folder)
             .mode("errorifexists")
             .saveAsTable(table)
         )
         self._made_here.add(folder)
-        return {"path": folder, "buckets": self.buckets, "adopted": False}
+        return {"path": folder, "buckets": buckets, "adopted": False}
 
     def create_if_absent(self, note: str = "create") -> bool:
         """Create an empty table if there is none; never replace one."""
