@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.functions.numbers import midpoint, parse_number, row_key
-from barkeep.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, HISTORY_TEXT_LIMIT, STAGE_COLUMNS
+from barkeep.schemas import HISTORY_SCHEMA, HISTORY_TEXT_LIMIT, STAGE_COLUMNS
 
 # Columns the history declares NOT NULL, and the text columns limited to 256
 # characters, in history order.
@@ -111,6 +111,3 @@ def validate_batch(conformed: DataFrame) -> None:
     if n:
         raise BatchRejected(f"{n} constraint violations in batch")
 
-
-def history_columns(df: DataFrame) -> DataFrame:
-    return df.select(*HISTORY_COLUMNS)

@@ -26,10 +26,9 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barkeep import workspace
-from barkeep.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
+from barkeep.schemas import HISTORY_SCHEMA
 
 
 class ConcurrentCommit(Exception):
@@ -227,6 +226,3 @@ class HistoryTable:
             runs.update(c.get("runs", []))
         return runs
 
-
-def history_frame(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in HISTORY_COLUMNS])

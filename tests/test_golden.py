@@ -118,13 +118,6 @@ def test_key_and_constraints(spark):
     assert bars.batch_violations(conformed) == 2
 
 
-def hist(spark, rows):
-    full = [("2024-01-31", 1.0, "1", "1", 1.0, "1", "S", 1.0, pk) for pk, _ in rows]
-    df = spark.createDataFrame(full, HISTORY_SCHEMA.simpleString())
-    marks = spark.createDataFrame([(i, m) for i, (_, m) in enumerate(rows)], "i int, m string")
-    return df, marks
-
-
 def test_upsert_delete_then_insert(spark):
     target = [("k1", "old"), ("k2", "old"), ("k2", "old"), (None, "old")]
     stage = [("k2", "new"), ("k3", "new"), ("k3", "new"), (None, "new")]

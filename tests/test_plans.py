@@ -1,6 +1,5 @@
 """Physical plans: pruning, pushdown, no Python, shuffle-free bucketed joins."""
 
-from pyspark.sql import functions as F
 
 from barkeep.jobs import analytics_jobs, bar_jobs, history_jobs, landing_jobs, payload_jobs
 from barkeep.operators.quality import audit_uniqueness
