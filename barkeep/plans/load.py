@@ -170,8 +170,10 @@ def run_validation(screened: DataFrame, bars: DataFrame) -> DataFrame:
     any of its bars breaks the history's constraints
     (``constraint_violation``).
     """
-    runs = screened.groupBy("run_id").agg(F.count_if("kept").alias("survivors"))
-    viol = bars.groupBy("run_id").agg(violation_count().alias("violations"))
+    runs = screened.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("kept").alias("survivors")
+    )
+    viol = bars.groupBy("run_id").agg(F.count(F.lit(1)).alias("bars"), violation_count().alias("violations"))
     j = runs.join(viol, "run_id", "left")
     reason = F.when(F.col("survivors") == 0, F.lit("no_survivor")).when(
         F.coalesce(F.col("violations"), F.lit(0)) > 0, F.lit("constraint_violation")
@@ -180,6 +182,10 @@ def run_validation(screened: DataFrame, bars: DataFrame) -> DataFrame:
         "run_id",
         F.when(reason.isNull(), F.lit("applied")).otherwise(F.lit("skipped")).alias("outcome"),
         reason.alias("reason"),
+        "requests",
+        F.col("survivors").alias("kept"),
+        F.coalesce("bars", F.lit(0)).alias("bars"),
+        F.coalesce("violations", F.lit(0)).alias("violations"),
     )
 
 

@@ -115,3 +115,21 @@ def test_payload_json_round_trip(spark, data_dir):
     assert got == expected
     counts = {r["symbol"]: r["n_entries"] for r in bodies.collect()}
     assert sum(counts.values()) == len(best)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_backfill_run_log_matches_python(spark, data_dir, scale):
+    folder = folder_of(data_dir, scale)
+    payloads = [p for p in bf.rows(folder, "api_payloads") if p["series"] == "monthly"]
+    expected = {}
+    for run in sorted({p["run_id"] for p in payloads}):
+        reqs = [p for p in payloads if p["run_id"] == run]
+        kept = [p for p in reqs if bf.usable_entries(p) is not None]
+        batch = [bf.conform(b) for p in reqs for b in bf.raw_bars(p)]
+        reason = "no_survivor" if not kept else (None if bf.batch_ok(batch) else "constraint_violation")
+        expected[run] = ("applied" if reason is None else "skipped", reason, len(reqs), len(kept), len(batch))
+    got = {
+        r["run_id"]: (r["outcome"], r["reason"], r["requests"], r["kept"], r["bars"])
+        for r in history_jobs.backfill_run_log(spark, folder).collect()
+    }
+    assert got == expected
