@@ -10,7 +10,7 @@ from barkeep.operators import quality
 from barkeep.operators.bars import conform_to_target
 from barkeep.operators.upsert import apply_runs_in_order, delete_matching, upsert
 from barkeep.operators.upsert import upsert_change_counts as change_counts
-from barkeep.operators.payloads import screen_payloads
+from barkeep.operators.payloads import screen_payloads as screen
 from barkeep.plans import load
 from barkeep.schemas import HISTORY_COLUMNS
 from barkeep.streaming.landing import landed_bars
@@ -163,5 +163,5 @@ def backfill_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per run of monthly responses: applied or skipped (with the reason), and
     its requests, usable responses, bars and rows breaking the rules."""
     monthly = table(spark, folder, "api_payloads").where(F.col("series") == "monthly")
-    screened = screen_payloads(monthly)
+    screened = screen(monthly)
     return load.run_validation(screened, load.run_bars(screened))

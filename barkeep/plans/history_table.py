@@ -40,7 +40,7 @@ class HistoryTable:
         self,
         spark: SparkSession,
         location: str,
-        name: str = "bar_history",
+        name: str = "barkeep_bar_history",
         key: str = "pk",
         buckets: int | None = None,
         schema=HISTORY_SCHEMA,

@@ -23,7 +23,7 @@ def test_create_if_absent_never_replaces(spark, workdir):
     assert t.read().columns == ["week_from", "open", "high", "low", "close", "volume", "symbol", "avg", "pk"]
     assert t.create_if_absent() is False
     assert len(t.commits()) == 1
-    assert spark.table("bar_history").count() == 0
+    assert spark.table("barkeep_bar_history").count() == 0
 
 
 def test_adopt_append_compact_retire(spark, data_dir, workdir):
