@@ -102,3 +102,23 @@ def test_fetch_runs_transport_on_executors(spark):
     got = {r["symbol"]: (r["status"], r["error"], r["run_id"]) for r in out.collect()}
     assert got == {"AAA": (200, None, 5), "BBB": (503, None, 5), "CCC": (None, "ConnectTimeout", 5)}
     assert out.select("request_id").distinct().count() == 3
+
+
+def test_export_rerun_replaces(spark, data_dir, workdir):
+    folder = str(data_dir / "sf0.001")
+    hist = spark.read.parquet(f"{folder}/bar_history.parquet")
+    first = load.export_by_year(hist, f"{workdir}/export").count()
+    again = load.export_by_year(hist, f"{workdir}/export")
+    assert again.count() == first == hist.count()
+    year = again.select("year").first()["year"]
+    one = spark.read.parquet(f"{workdir}/export/year={year}")
+    assert one.count() == hist.where(F.substring("week_from", 1, 4) == year).count()
+
+
+def test_stage_written_twice_keeps_one_copy(spark, data_dir, workdir):
+    landing = spark.read.parquet(f"{data_dir / 'sf0.001'}/bar_landing.parquet")
+    stage = load.landing_stage(landing, load.latest_run(landing))
+    n = load.write_stage(stage, f"{workdir}/stage").count()
+    assert load.write_stage(stage, f"{workdir}/stage").count() == n
+    assert load.drop_stage(spark, f"{workdir}/stage", {f"{workdir}/stage"})
+    assert not workspace.exists(spark, f"{workdir}/stage")

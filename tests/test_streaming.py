@@ -86,3 +86,25 @@ def test_run_bar_counts_over_several_batches(spark, sf, tmp_path, workdir):
     same, only_s, only_d = diff(out, str(landed), reference_sql()["stream_run_bar_counts"].replace(
         "FROM bar_landing", "FROM read_parquet('" + str(landed) + "/*.parquet')"))
     assert same and not only_s and not only_d
+
+
+def test_payload_screening_restart_neither_loses_nor_repeats(spark, sf, tmp_path, workdir):
+    from barkeep.jobs import payload_jobs
+    from barkeep.streaming import payloads as payload_streams
+
+    table = pq.read_table(f"{sf}/api_payloads.parquet")
+    runs = sorted(set(table["run_id"].to_pylist()))
+    landed = tmp_path / "responses"
+    landed.mkdir()
+    for r in runs[: len(runs) // 2]:
+        pq.write_table(table.filter(pc.equal(table["run_id"], r)), f"{landed}/run-{r}.parquet")
+    payload_streams.screen_stream(spark, str(landed), workdir, max_files=2)
+    for r in runs[len(runs) // 2 :]:
+        pq.write_table(table.filter(pc.equal(table["run_id"], r)), f"{landed}/run-{r}.parquet")
+    out = payload_streams.screen_stream(spark, str(landed), workdir, max_files=2)
+    expected = payload_jobs.explode_series(spark, sf)
+    got = out.select(*expected.columns)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    rejects = spark.read.parquet(f"{workdir}/quarantine")
+    assert rejects.count() == payload_jobs.screen_payloads(spark, sf).where("NOT kept").count()
