@@ -98,3 +98,16 @@ def fetch_payloads(requests: DataFrame, transport: Transport, run_id: int, paral
         "body",
         "error",
     ).select(*PAYLOAD_SCHEMA.fieldNames())
+
+
+def fetch_and_land(
+    requests: DataFrame, transport: Transport, run_id: int, location: str, parallelism: int | None = None
+) -> DataFrame:
+    """Fetch once and land the responses at ``location`` (one folder per run).
+
+    The returned frame reads the landed files, so later actions and recomputed
+    tasks never call the service again.
+    """
+    target = f"{location.rstrip('/')}/run_id={run_id}"
+    fetch_payloads(requests, transport, run_id, parallelism).write.mode("overwrite").parquet(target)
+    return requests.sparkSession.read.schema(PAYLOAD_SCHEMA).parquet(target)

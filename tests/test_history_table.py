@@ -122,3 +122,18 @@ def test_stage_written_twice_keeps_one_copy(spark, data_dir, workdir):
     assert load.write_stage(stage, f"{workdir}/stage").count() == n
     assert load.drop_stage(spark, f"{workdir}/stage", {f"{workdir}/stage"})
     assert not workspace.exists(spark, f"{workdir}/stage")
+
+
+def test_landed_responses_are_not_refetched(spark, workdir):
+    from barkeep.sources.http import fetch_and_land
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def transport(req):
+        calls.add(1)
+        return 200, "{}", None
+
+    reqs = spark.createDataFrame([("AAA", "monthly"), ("BBB", "weekly")], "symbol string, series string")
+    out = fetch_and_land(reqs, transport, run_id=3, location=f"{workdir}/landed")
+    assert out.count() == 2 and out.count() == 2
+    assert calls.value == 2
