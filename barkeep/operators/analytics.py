@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barkeep.functions.labels import month_of, year_of
 from barkeep.functions.numbers import digits_only, parse_number
+from barkeep.operators.ranking import exact_median, ranks_within
 
 BAR_FIELDS = ["week_from", "close", "open", "high", "low", "volume", "avg"]
 
@@ -123,10 +124,15 @@ def rolling_close_mean(history: DataFrame, bars: int = 12) -> DataFrame:
 
 
 def return_rank_in_month(history: DataFrame) -> DataFrame:
-    """Cross-sectional percentile rank of each return within its month."""
-    r = monthly_returns(history).where(F.col("ret").isNotNull())
-    w = Window.partitionBy("month").orderBy("ret")
-    return r.select("symbol", "month", "ret", F.percent_rank().over(w).alias("pct_rank"))
+    """Cross-sectional percentile rank of each return within its month.
+
+    Ranks come from a range-partitioned sort, so a month with many symbols is
+    spread over several tasks instead of one.
+    """
+    r = monthly_returns(history).where(F.col("ret").isNotNull()).select("symbol", "month", "ret")
+    ranked = ranks_within(r, "month", "ret")
+    pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (F.col("_n") - 1))
+    return ranked.select("symbol", "month", "ret", pct.alias("pct_rank"))
 
 
 def cross_section_month_stats(history: DataFrame) -> DataFrame:
@@ -135,9 +141,12 @@ def cross_section_month_stats(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_bars"),
         F.count("ret").alias("n_returns"),
         F.avg("ret").alias("mean_ret"),
-        F.median("ret").alias("median_ret"),
         F.count_if(F.col("ret") > 0).alias("_up"),
     )
+    # The exact median comes from positions in a range-partitioned sort; the
+    # result has one row per month, joined to the per-month counts.
+    med = exact_median(r.select("month", "ret"), "month", "ret").withColumnRenamed("median", "median_ret")
+    g = g.join(med, "month", "left")
     has = F.col("n_returns") > 0
     return g.select(
         "month",
@@ -177,14 +186,16 @@ def benchmark_beta(history: DataFrame, benchmark: str | None = None) -> DataFram
     """Correlation and beta of each symbol's returns against ``benchmark``.
 
     The benchmark's return series has at most one row per month, so the join
-    side is bounded by the calendar; Spark's size-checked join selection is
-    left to choose broadcast or shuffle.
+    side is bounded by the calendar and is broadcast.
     """
     if benchmark is None:
         benchmark = default_benchmark(history)
     r = monthly_returns(history).where(F.col("ret").isNotNull()).select("symbol", "month", "ret")
     b = r.where(F.col("symbol") == F.lit(benchmark)).select("month", F.col("ret").alias("_b"))
-    pairs = r.where(F.col("symbol") != F.lit(benchmark)).join(b, "month")
+    # One symbol's counting bars: at most one row per calendar month, a bound
+    # that does not grow with the table, so broadcasting it is safe and keeps
+    # the large side from being shuffled by month.
+    pairs = r.where(F.col("symbol") != F.lit(benchmark)).join(F.broadcast(b), "month")
     g = pairs.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.corr("ret", "_b").alias("_corr"),
@@ -295,7 +306,8 @@ def return_features(history: DataFrame) -> DataFrame:
     market return of each month (the cross-sectional mean)."""
     r = monthly_returns(history).where(F.col("ret").isNotNull()).select("symbol", "month", "ret")
     market = r.groupBy("month").agg(F.avg("ret").alias("_mkt"))
-    j = r.join(market, "month")
+    # One row per calendar month: bounded by the calendar, safe to broadcast.
+    j = r.join(F.broadcast(market), "month")
     g = j.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_returns"),
         F.avg("ret").alias("mean_ret"),
