@@ -23,11 +23,16 @@ BAR_FIELDS = ["week_from", "close", "open", "high", "low", "volume", "avg"]
 
 
 def counting_bars(history: DataFrame) -> DataFrame:
-    """One bar per (symbol, month): greatest week_from, then close, then open."""
-    g = history.groupBy("symbol", month_of("week_from").alias("month")).agg(
-        F.max(F.struct(*BAR_FIELDS)).alias("_b")
-    )
-    return g.select("symbol", "month", *[F.col(f"_b.{c}").alias(c) for c in BAR_FIELDS])
+    """One bar per (symbol, month): greatest week_from, then close, then open
+    (then the remaining fields, so the choice is deterministic).
+
+    A ``row_number() = 1`` window: Catalyst adds a per-partition group limit
+    ahead of the shuffle, and with string fields it measured faster than a
+    ``max(struct)`` aggregate, which Spark runs as a sort-based aggregate.
+    """
+    b = history.select("symbol", month_of("week_from").alias("month"), *BAR_FIELDS)
+    w = Window.partitionBy("symbol", "month").orderBy(*[F.col(c).desc_nulls_last() for c in BAR_FIELDS])
+    return b.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
 def _by_symbol() -> Window:

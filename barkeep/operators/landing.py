@@ -42,13 +42,10 @@ def run_versions(landing: DataFrame) -> DataFrame:
 def latest_snapshot_bars(landing: DataFrame) -> DataFrame:
     """For each key, the version of the largest run that delivered it."""
     keyed = with_pk(landing).where(F.col("pk").isNotNull())
-    best = keyed.groupBy("pk").agg(
-        F.max(F.struct("run_id", *VERSION_ORDER, "symbol", "week_from")).alias("_v")
-    )
-    return best.select(
-        "pk",
-        *[F.col(f"_v.{c}").alias(c) for c in ["run_id", "symbol", "week_from", *BAR_VALUE_COLUMNS]],
-    )
+    order = ["run_id", *VERSION_ORDER, "symbol", "week_from"]
+    w = Window.partitionBy("pk").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    best = keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    return best.select("pk", "run_id", "symbol", "week_from", *BAR_VALUE_COLUMNS)
 
 
 def bar_revisions(landing: DataFrame) -> DataFrame:
