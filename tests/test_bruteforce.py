@@ -48,7 +48,11 @@ def test_parse_payload_series_matches_python_json(spark, data_dir, scale):
         assert r["has_series"] == isinstance(member, dict)
         if isinstance(member, dict):
             assert r["n_entries"] == len(member)
-            assert set(r["entries"]) == set(member)
+            expected = {
+                label: ({k: bf._text(v) for k, v in fields.items()} if isinstance(fields, dict) else None)
+                for label, fields in member.items()
+            }
+            assert dict(r["entries"]) == expected, p["request_id"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
