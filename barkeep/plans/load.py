@@ -23,12 +23,7 @@ from pyspark.sql import functions as F
 
 from barkeep import workspace
 from barkeep.functions.labels import year_of
-from barkeep.operators.bars import (
-    batch_violations,
-    conform_to_target,
-    derive_stage,
-    violation_count,
-)
+from barkeep.operators.bars import conform_to_target, derive_stage, violation_count
 from barkeep.operators.payloads import explode_series, screen_payloads
 from barkeep.operators.quality import audit_uniqueness, run_status
 from barkeep.operators.upsert import apply_runs_in_order, upsert
@@ -97,8 +92,10 @@ def record_status(history: HistoryTable, status_dir: str, run_id, outcome: str,
         "status",
         F.current_timestamp().alias("recorded_at"),
     )
-    row.write.mode("append").parquet(status_dir)
+    # The audit scans the whole history: compute it once, then store the
+    # one-row result.
     first = row.first().asDict()
+    spark.createDataFrame([first], row.schema).write.mode("append").parquet(status_dir)
     (notify or log_notifier)(first)
     return first
 
@@ -135,11 +132,11 @@ def daily_history_load(
     stage = write_stage(transform(bars), stage_path)
     conformed = conform_to_target(stage)
 
-    n_rows = conformed.count()
+    check = conformed.agg(F.count(F.lit(1)).alias("rows"), violation_count().alias("bad")).first()
     outcome, reason = "applied", None
-    if n_rows == 0:
+    if check["rows"] == 0:
         outcome, reason = "skipped", "no_survivor"
-    elif batch_violations(conformed):
+    elif check["bad"]:
         outcome, reason = "rejected", "constraint_violation"
     if outcome == "applied":
         history.commit(upsert(history.read(), conformed), note="daily load", runs=[run_id])
