@@ -137,3 +137,16 @@ def test_backfill_run_log_matches_python(spark, data_dir, scale):
         for r in history_jobs.backfill_run_log(spark, folder).collect()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_combine_symbol_series_matches_python_json(spark, data_dir, scale):
+    folder = folder_of(data_dir, scale)
+    expected = Counter()
+    for p in bf.rows(folder, "api_payloads"):
+        if p["series"] != "monthly":
+            continue
+        for b in bf.raw_bars(p):
+            expected[(p["run_id"], b["week_from"], b["symbol"], b["open"], b["high"], b["low"], b["close"], b["volume"])] += 1
+    got = Counter(tuple(r) for r in payload_jobs.combine_symbol_series(spark, folder).collect())
+    assert got == expected
