@@ -17,6 +17,7 @@ JOB_MODULES = (payload_jobs, bar_jobs, history_jobs, landing_jobs, analytics_job
 
 
 def find_job(name: str):
+    """The job function called ``name``."""
     for module in JOB_MODULES:
         fn = getattr(module, name, None)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
@@ -25,6 +26,7 @@ def find_job(name: str):
 
 
 def job_names() -> list[str]:
+    """Names of all jobs, sorted."""
     names = []
     for module in JOB_MODULES:
         for n, fn in vars(module).items():
@@ -34,6 +36,7 @@ def job_names() -> list[str]:
 
 
 def main(argv=None) -> int:
+    """Command-line entry point."""
     parser = argparse.ArgumentParser(prog="python -m barkeep", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")

@@ -16,11 +16,13 @@ SPREAD_TABLES = ("api_payloads", "bar_landing")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan one of the loader's tables in ``folder``, spread if the scan is narrow."""
     df = read_project_table(spark, folder, name)
     return spread(df) if name in SPREAD_TABLES else df
 
 
 def history_path(folder: str) -> str:
+    """Path of the existing history table in ``folder``."""
     return f"{folder.rstrip('/')}/bar_history.parquet"
 
 

@@ -24,6 +24,7 @@ def _stage(spark: SparkSession, folder: str, run_id=None) -> DataFrame:
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history table as stored, nine columns in order."""
     return table(spark, folder, "bar_history").select(*HISTORY_COLUMNS)
 
 
@@ -35,6 +36,7 @@ def create_history_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_staged_keys(spark: SparkSession, folder: str, run_id=None) -> DataFrame:
+    """History rows left after deleting every key staged by one landed run."""
     hist = read_history(spark, folder)
     return delete_matching(hist, _stage(spark, folder, run_id)).select(*HISTORY_COLUMNS)
 
@@ -52,6 +54,7 @@ def append_history(spark: SparkSession, folder: str, run_id=None) -> DataFrame:
 
 
 def upsert_change_counts(spark: SparkSession, folder: str, run_id=None) -> DataFrame:
+    """What upserting one landed run would do: rows deleted, kept, inserted; keys matched and new."""
     return change_counts(read_history(spark, folder), _stage(spark, folder, run_id))
 
 
@@ -106,25 +109,30 @@ def compact_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_key_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The history with missing keys rebuilt from symbol and date label, committed as a new version."""
     hist, _ = adopted_history(spark, folder, "null_key_repair")
     return hist.commit(quality.repair_null_keys(hist.read()), note="repair null keys")
 
 
 def history_dedup_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The history reduced to one row per key, committed as a new version."""
     hist, _ = adopted_history(spark, folder, "history_dedup_rebuild")
     return hist.commit(quality.dedup_history(hist.read()), note="deduplicate keys")
 
 
 def export_history_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The history exported to one folder per year of the date label, read back."""
     location = new_job_dir(spark, "export_history_by_year") + "/export"
     return load.export_by_year(read_history(spark, folder), location)
 
 
 def audit_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact audit of the history key: keys, distinct keys, NULL keys, duplicates, ratio."""
     return quality.audit_uniqueness(read_history(spark, folder))
 
 
 def run_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict of the key audit: ok, duplicates or error."""
     return quality.run_status(quality.audit_uniqueness(read_history(spark, folder)))
 
 
@@ -140,14 +148,17 @@ def history_audit_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Key audit with an estimated distinct count, for tables too large for an exact one."""
     return quality.approx_key_audit(read_history(spark, folder))
 
 
 def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys stored more than once, with copies and distinct row versions."""
     return quality.duplicate_keys_report(read_history(spark, folder))
 
 
 def stale_month_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Months stored under several date labels, the sign of a relabelled open month."""
     return quality.stale_month_labels(read_history(spark, folder))
 
 

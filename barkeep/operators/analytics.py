@@ -49,14 +49,17 @@ def with_returns(bars: DataFrame) -> DataFrame:
 
 
 def monthly_returns(history: DataFrame) -> DataFrame:
+    """Counting bars with previous month, previous close and return."""
     return with_returns(counting_bars(history))
 
 
 def monthly_close_returns(history: DataFrame) -> DataFrame:
+    """Month-over-month close-to-close return of every counting bar, with the previous bar's month."""
     return monthly_returns(history).select("symbol", "month", "close", "prev_month", "ret")
 
 
 def symbol_volatility(history: DataFrame, periods_per_year: int = 12) -> DataFrame:
+    """Mean and sample spread of each symbol's monthly returns, and the spread annualised."""
     r = monthly_returns(history)
     g = r.groupBy("symbol").agg(
         F.count("ret").alias("n_returns"), F.avg("ret").alias("mean_ret"), F.stddev_samp("ret").alias("_sd")
@@ -141,6 +144,7 @@ def return_rank_in_month(history: DataFrame) -> DataFrame:
 
 
 def cross_section_month_stats(history: DataFrame) -> DataFrame:
+    """Per month: bars, returns, and the mean, median and share of positive returns across symbols."""
     r = monthly_returns(history)
     g = r.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_bars"),
@@ -254,6 +258,7 @@ def _month_start(month: F.Column) -> F.Column:
 
 
 def symbol_coverage(history: DataFrame) -> DataFrame:
+    """Per symbol: first and last month held, bars held and calendar months missing in between."""
     b = counting_bars(history)
     g = b.groupBy("symbol").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("bars")
@@ -301,6 +306,7 @@ def yearly_bar_rollup(history: DataFrame) -> DataFrame:
 
 
 def latest_bar_per_symbol(history: DataFrame) -> DataFrame:
+    """The most recent counting bar of every symbol."""
     b = counting_bars(history)
     g = b.groupBy("symbol").agg(F.max(F.struct("month", "week_from", "close", "volume", "avg")).alias("_l"))
     return g.select("symbol", *[F.col(f"_l.{c}").alias(c) for c in ["week_from", "close", "volume", "avg"]])

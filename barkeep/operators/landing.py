@@ -29,6 +29,7 @@ def _same(a: str, b: str) -> F.Column:
 
 
 def with_pk(landing: DataFrame) -> DataFrame:
+    """Add the bar key to landed rows."""
     return landing.withColumn("pk", row_key("symbol", "week_from"))
 
 

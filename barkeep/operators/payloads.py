@@ -54,6 +54,7 @@ def parse_series(payloads: DataFrame, only_ok_status: bool = False) -> DataFrame
 
 
 def screen_columns(parsed: DataFrame) -> DataFrame:
+    """Add ``reason`` (NULL when usable) and ``kept`` to parsed responses."""
     return parsed.withColumn("reason", reject_reason()).withColumn("kept", F.col("reason").isNull())
 
 

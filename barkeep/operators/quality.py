@@ -33,6 +33,7 @@ def audit_uniqueness(df: DataFrame, key: str = "pk") -> DataFrame:
 
 
 def status_of(unq: F.Column, n_duplicates: F.Column) -> F.Column:
+    """Verdict from the ratio and duplicate count of a key audit."""
     return (
         F.when(unq.isNull(), F.lit("error"))
         .when(n_duplicates > 0, F.lit("duplicates"))

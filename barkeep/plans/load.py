@@ -57,6 +57,7 @@ def write_stage(stage: DataFrame, location: str) -> DataFrame:
 
 
 def read_stage(spark: SparkSession, location: str) -> DataFrame:
+    """Read a written stage with its fixed schema."""
     return spark.read.schema(STAGE_SCHEMA).parquet(location)
 
 

@@ -13,4 +13,5 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql() -> dict[str, str]:
+    """Reference SQL of each job that has it, by job name."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

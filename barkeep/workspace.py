@@ -48,6 +48,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -81,6 +82,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
