@@ -176,3 +176,8 @@ def backfill_run_log(spark: SparkSession, folder: str) -> DataFrame:
     monthly = table(spark, folder, "api_payloads").where(F.col("series") == "monthly")
     screened = screen(monthly)
     return load.run_validation(screened, load.run_bars(screened))
+
+
+def symbol_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The history's key audit per symbol, with each symbol's verdict."""
+    return quality.symbol_key_audit(read_history(spark, folder))

@@ -205,3 +205,29 @@ def approx_symbols_per_run(landing: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("symbol", rsd).cast("double").alias("approx_symbols"),
         F.approx_count_distinct("pk", rsd).cast("double").alias("approx_keys"),
     )
+
+
+def run_restatement_summary(landing: DataFrame) -> DataFrame:
+    """Per run: keys delivered, keys delivered before, and how many of those
+    changed value since their previous delivery (restated)."""
+    v = run_versions(landing)
+    w = Window.partitionBy("pk").orderBy("run_id")
+    prev = v.select(
+        "run_id",
+        *BAR_VALUE_COLUMNS,
+        F.lag("run_id").over(w).alias("_prev"),
+        *[F.lag(c).over(w).alias(f"old_{c}") for c in BAR_VALUE_COLUMNS],
+    )
+    seen = F.col("_prev").isNotNull()
+    g = prev.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(seen).alias("keys_seen_before"),
+        F.count_if(seen & ~_same("old_", "")).alias("restated"),
+    )
+    return g.select(
+        "run_id",
+        "keys",
+        "keys_seen_before",
+        "restated",
+        F.when(F.col("keys_seen_before") > 0, F.col("restated") / F.col("keys_seen_before")).alias("restated_share"),
+    )

@@ -156,3 +156,27 @@ def stale_month_labels(history: DataFrame) -> DataFrame:
         (F.sum("_n") - F.max_by("_n", "week_from")).cast("bigint").alias("stale_rows"),
     )
     return per_month.where(F.size("labels") > 1)
+
+
+def symbol_key_audit(df: DataFrame, key: str = "pk") -> DataFrame:
+    """The key audit per symbol, so a symbol loaded twice stands out.
+
+    Keys are first reduced to one row per (symbol, key) with their copies,
+    then summed per symbol: two partial aggregations, no distinct count.
+    """
+    per_key = df.groupBy("symbol", key).agg(F.count(F.lit(1)).alias("_copies"))
+    g = per_key.groupBy("symbol").agg(
+        F.sum(F.when(F.col(key).isNotNull(), F.col("_copies"))).alias("n_keys"),
+        F.count(key).alias("n_distinct"),
+        F.sum(F.when(F.col(key).isNull(), F.col("_copies"))).alias("n_null"),
+    )
+    n_keys = F.coalesce(F.col("n_keys"), F.lit(0)).cast("bigint")
+    n_distinct = F.col("n_distinct").cast("bigint")
+    return g.select(
+        "symbol",
+        n_keys.alias("n_keys"),
+        n_distinct.alias("n_distinct"),
+        F.coalesce(F.col("n_null"), F.lit(0)).cast("bigint").alias("n_null"),
+        (n_keys - n_distinct).alias("n_duplicates"),
+        status_of(F.when(n_distinct > 0, F.lit(1)), n_keys - n_distinct).alias("status"),
+    )
