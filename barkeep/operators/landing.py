@@ -34,10 +34,19 @@ def with_pk(landing: DataFrame) -> DataFrame:
 
 
 def run_versions(landing: DataFrame) -> DataFrame:
-    """One row per (pk, run_id): that run's version, NULL keys dropped."""
+    """One row per (pk, run_id): that run's version, NULL keys dropped.
+
+    Rows are partitioned by ``pk`` only and ordered by run, then landing order
+    (latest first); the first row of each run is its version. Callers that go
+    on to compare a key's runs in run order window over the same ``pk``
+    partitioning and ordering, so the whole chain needs one shuffle.
+    """
     keyed = with_pk(landing).where(F.col("pk").isNotNull())
-    v = keyed.groupBy("pk", "run_id").agg(F.max(F.struct(*VERSION_ORDER, "symbol", "week_from")).alias("_v"))
-    return v.select("pk", "run_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER + ["symbol", "week_from"]])
+    order = [F.col("run_id").asc()] + [F.col(c).desc_nulls_last() for c in VERSION_ORDER + ["symbol", "week_from"]]
+    w = Window.partitionBy("pk").orderBy(*order)
+    marked = keyed.withColumn("_prev_run", F.lag("run_id").over(w))
+    first = F.col("_prev_run").isNull() | (F.col("_prev_run") != F.col("run_id"))
+    return marked.where(first).select("pk", "run_id", *VERSION_ORDER, "symbol", "week_from")
 
 
 def latest_snapshot_bars(landing: DataFrame) -> DataFrame:

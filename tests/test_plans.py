@@ -59,3 +59,11 @@ def test_bucketed_anti_join_has_no_shuffle(spark, data_dir, workdir):
 def test_top_movers_limits_before_shuffle(spark, data_dir):
     p = plan(analytics_jobs.top_movers_by_month(spark, str(data_dir / "sf0.001")))
     assert "WindowGroupLimit" in p
+
+
+def test_restatement_chain_shuffles_once(spark, data_dir):
+    from barkeep.operators.landing import bar_revisions, bar_versions_scd
+
+    landing = spark.read.parquet(str(data_dir / "sf0.001" / "bar_landing.parquet"))
+    for df in (bar_revisions(landing), bar_versions_scd(landing)):
+        assert plan(df).count("Exchange hashpartitioning") == 1
