@@ -7,7 +7,7 @@ NULL key stay. Keys compare with plain equality.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.schemas import HISTORY_COLUMNS
@@ -30,18 +30,16 @@ def apply_runs_in_order(history: DataFrame, run_bars: DataFrame, key: str = "pk"
 
     Applying runs one after another leaves, for every key any run delivered,
     exactly the rows of the largest run holding it; other history rows stay.
-    That closed form is computed in one pass: a per-key maximum (partially
-    aggregated, so a hot key does not land in one task) and a semi-join.
-    ``run_bars`` rows with a NULL key are ignored.
+    That closed form is one window over ``key`` (a key's rows number at most
+    the runs that delivered it): the bars are shuffled once, and the winners
+    come out partitioned by the key for the anti-join with the history, which
+    is bucketed by it. ``run_bars`` rows with a NULL key are ignored.
     """
     bars = run_bars.where(F.col(key).isNotNull())
-    latest = bars.groupBy(key).agg(F.max("run_id").alias("_latest_run"))
-    winners = bars.join(
-        latest.withColumnRenamed(key, "_k"),
-        (bars[key] == F.col("_k")) & (bars["run_id"] == F.col("_latest_run")),
-        "left_semi",
-    )
-    kept = history.join(latest.select(F.col(key).alias("_k")), history[key] == F.col("_k"), "left_anti")
+    latest = F.max("run_id").over(Window.partitionBy(key))
+    winners = bars.withColumn("_latest_run", latest).where(F.col("run_id") == F.col("_latest_run"))
+    keys = winners.select(F.col(key).alias("_k"))
+    kept = history.join(keys, history[key] == F.col("_k"), "left_anti")
     return kept.select(*HISTORY_COLUMNS).unionByName(winners.select(*HISTORY_COLUMNS))
 
 
