@@ -49,7 +49,9 @@ def fold_runs(current: DataFrame, bars: DataFrame) -> DataFrame:
     applying every run seen so far in run order, whatever the arrival order.
     """
     bmax = bars.groupBy("pk").agg(F.max("run_id").alias("_bm"))
-    hmax = current.where(F.col("pk").isNotNull()).groupBy("pk").agg(F.max("run_id").alias("_hm"))
+    # Only history rows of keys in this batch matter for the decision.
+    hits = current.join(bmax.select(F.col("pk").alias("_bk")), current["pk"] == F.col("_bk"), "left_semi")
+    hmax = hits.groupBy("pk").agg(F.max("run_id").alias("_hm"))
     decide = bmax.join(hmax, "pk", "left").select(
         F.col("pk").alias("_k"),
         "_bm",
