@@ -10,7 +10,7 @@ from barkeep.functions.labels import is_valid_date_label
 from barkeep.functions.numbers import midpoint, parse_number, row_key
 from barkeep.plans.history_table import HistoryTable
 from barkeep.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA
-from barkeep.streaming.common import batch_folder_writer, event_time, file_stream, hour_bucket, latest_per_key, read_batches, run
+from barkeep.streaming.common import batch_folder_writer, event_time, file_stream, hour_bucket, read_current, run
 
 # History rows carry the run that delivered them, so a late file of an
 # already applied run can be recognised as that run.
@@ -163,7 +163,7 @@ def run_bar_counts(
             T.StructField("symbols", T.LongType()),
         ]
     )
-    return latest_per_key(read_batches(spark, log, schema), ["run_id", "window_start"])
+    return read_current(spark, log, ["run_id", "window_start"], schema)
 
 
 def latest_bar_state(
@@ -194,4 +194,4 @@ def latest_bar_state(
             T.StructField("volume", T.StringType()),
         ]
     )
-    return latest_per_key(read_batches(spark, log, schema), ["symbol"])
+    return read_current(spark, log, ["symbol"], schema)

@@ -108,3 +108,22 @@ def test_payload_screening_restart_neither_loses_nor_repeats(spark, sf, tmp_path
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     rejects = spark.read.parquet(f"{workdir}/quarantine")
     assert rejects.count() == payload_jobs.screen_payloads(spark, sf).where("NOT kept").count()
+
+
+def test_changelog_compaction_keeps_the_view(spark, sf, tmp_path, workdir):
+    from barkeep.streaming.common import _snapshots, compact_changelog
+
+    runs = run_ids(sf)
+    landed = tmp_path / "landing"
+    landed.mkdir()
+    land_runs(sf, landed, runs[: len(runs) // 2])
+    first = landing.run_bar_counts(spark, str(landed), workdir)
+    schema = first.schema
+    upto = compact_changelog(spark, f"{workdir}/changelog", ["run_id", "window_start"], schema)
+    assert _snapshots(spark, f"{workdir}/changelog") == [upto]
+    land_runs(sf, landed, runs[len(runs) // 2 :])
+    land_runs(sf, landed, runs[-1:], suffix="-again")  # the latest run lands a second time
+    out = landing.run_bar_counts(spark, str(landed), workdir)
+    same, only_s, only_d = diff(out, str(landed), reference_sql()["stream_run_bar_counts"].replace(
+        "FROM bar_landing", "FROM read_parquet('" + str(landed) + "/*.parquet')"))
+    assert same and not only_s and not only_d
