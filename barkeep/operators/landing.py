@@ -110,45 +110,63 @@ def landing_snapshot_diff(landing: DataFrame) -> DataFrame:
     """Per symbol and run: labels added, removed, changed and unchanged
     against the symbol's previous run.
 
-    The previous run is found on the small (symbol, run) list; labels of the
-    two snapshots are then matched with one full outer join on
-    (symbol, run, label), so no snapshot is gathered in one task.
+    Work happens at label level, partitioned by (symbol, label): one window
+    marks each run's version and finds the label's previous and next
+    delivering runs. One join with the symbol's run sequence then tells
+    whether the label was also in the symbol's previous run (changed or
+    unchanged, else added) and whether it is missing from the symbol's next
+    run (removed there). Each label-version contributes to one or two
+    (symbol, run) counters, summed with a partial aggregation.
     """
     rows = landing.where(F.col("week_from").isNotNull())
-    v = rows.groupBy("symbol", "week_from", "run_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("_v"))
-    v = v.select("symbol", "week_from", "run_id", *[F.col(f"_v.{c}").alias(c) for c in BAR_VALUE_COLUMNS])
-    runs = rows.select("symbol", "run_id").distinct()
-    pairs = runs.withColumn("prev_run_id", F.lag("run_id").over(Window.partitionBy("symbol").orderBy("run_id")))
-    cur = v.join(pairs, ["symbol", "run_id"]).withColumn("_cur", F.lit(True))
-    prev_side = (
-        pairs.where(F.col("prev_run_id").isNotNull())
-        .join(v.withColumnRenamed("run_id", "prev_run_id"), ["symbol", "prev_run_id"])
-        .select(
-            "symbol",
-            "run_id",
-            "prev_run_id",
-            "week_from",
-            *[F.col(c).alias(f"old_{c}") for c in BAR_VALUE_COLUMNS],
-            F.lit(True).alias("_prev"),
-        )
+    by_label = Window.partitionBy("symbol", "week_from")
+    order = [F.col("run_id").asc()] + [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
+    marked = rows.withColumn("_pr", F.lag("run_id").over(by_label.orderBy(*order)))
+    v = marked.where(F.col("_pr").isNull() | (F.col("_pr") != F.col("run_id")))
+    in_runs = by_label.orderBy("run_id")
+    v = v.select(
+        "symbol",
+        "week_from",
+        "run_id",
+        *BAR_VALUE_COLUMNS,
+        F.lag("run_id").over(in_runs).alias("_lprev"),
+        F.lead("run_id").over(in_runs).alias("_lnext"),
+        *[F.lag(c).over(in_runs).alias(f"old_{c}") for c in BAR_VALUE_COLUMNS],
     )
-    both = cur.join(prev_side, ["symbol", "run_id", "prev_run_id", "week_from"], "full_outer")
-    is_cur = F.col("_cur").isNotNull()
-    is_prev = F.col("_prev").isNotNull()
-    same = _same("old_", "")
-    counted = both.groupBy("symbol", "run_id").agg(
-        F.max("prev_run_id").alias("prev_run_id"),
-        F.count_if(is_cur & ~is_prev).alias("added"),
-        F.count_if(~is_cur & is_prev).alias("removed"),
-        F.count_if(is_cur & is_prev & ~same).alias("changed"),
-        F.count_if(is_cur & is_prev & same).alias("unchanged"),
-    )
-    return counted.select(
+    by_symbol = Window.partitionBy("symbol").orderBy("run_id")
+    seq = rows.select("symbol", "run_id").distinct().select(
         "symbol",
         "run_id",
-        "prev_run_id",
-        *[F.col(c).cast("bigint") for c in ["added", "removed", "changed", "unchanged"]],
+        F.lag("run_id").over(by_symbol).alias("_sprev"),
+        F.lead("run_id").over(by_symbol).alias("_snext"),
+    )
+    j = v.join(seq, ["symbol", "run_id"])
+    in_prev = F.coalesce(F.col("_lprev") == F.col("_sprev"), F.lit(False))
+    same = _same("old_", "")
+    gone_next = F.col("_snext").isNotNull() & (F.col("_lnext").isNull() | (F.col("_lnext") != F.col("_snext")))
+
+    def contribution(run, prev, added, removed, changed, unchanged):
+        return F.struct(
+            run.alias("t"),
+            prev.alias("p"),
+            added.cast("int").alias("a"),
+            removed.cast("int").alias("r"),
+            changed.cast("int").alias("c"),
+            unchanged.cast("int").alias("u"),
+        )
+
+    no = F.lit(False)
+    here = contribution(F.col("run_id"), F.col("_sprev"), ~in_prev, no, in_prev & ~same, in_prev & same)
+    there = F.when(gone_next, contribution(F.col("_snext"), F.lit(None).cast("bigint"), no, F.lit(True), no, no))
+    parts = j.select("symbol", F.explode(F.array(here, there)).alias("x")).where(F.col("x").isNotNull())
+    counted = parts.groupBy("symbol", F.col("x.t").alias("run_id")).agg(
+        F.max("x.p").alias("prev_run_id"),
+        F.sum("x.a").cast("bigint").alias("added"),
+        F.sum("x.r").cast("bigint").alias("removed"),
+        F.sum("x.c").cast("bigint").alias("changed"),
+        F.sum("x.u").cast("bigint").alias("unchanged"),
     )
+    return counted.select("symbol", "run_id", "prev_run_id", "added", "removed", "changed", "unchanged")
 
 
 def landing_exact_duplicates(landing: DataFrame) -> DataFrame:

@@ -67,3 +67,15 @@ def test_restatement_chain_shuffles_once(spark, data_dir):
     landing = spark.read.parquet(str(data_dir / "sf0.001" / "bar_landing.parquet"))
     for df in (bar_revisions(landing), bar_versions_scd(landing)):
         assert plan(df).count("Exchange hashpartitioning") == 1
+
+
+def test_snapshot_diff_shuffles_at_most_six_times(spark, data_dir):
+    from barkeep.operators.landing import landing_snapshot_diff
+
+    landing = spark.read.parquet(str(data_dir / "sf0.001" / "bar_landing.parquet"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert plan(landing_snapshot_diff(landing)).count("Exchange hashpartitioning") <= 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
