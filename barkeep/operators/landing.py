@@ -207,22 +207,23 @@ def run_landing_summary(landing: DataFrame, late_after_hours: int = 24) -> DataF
 
 
 def open_month_bars(landing: DataFrame) -> DataFrame:
-    """Bars labelled with an as-of date instead of the month's last weekday."""
+    """Bars labelled with an as-of date instead of the month's last weekday.
+
+    Rows are hash-partitioned once by (symbol, month); the distinct-run count
+    per label and the per-month check for a month-end label both reuse that
+    partitioning, so the job shuffles once.
+    """
     valid = landing.where(is_valid_date_label("week_from")).select(
-        "symbol", "week_from", "run_id", label_date("week_from").alias("_d")
+        "symbol", "week_from", "run_id", F.substring("week_from", 1, 7).alias("month"), label_date("week_from").alias("_d")
     )
     closing = F.date_format(last_weekday_of_month(F.col("_d")), "yyyy-MM-dd")
-    labelled = valid.withColumn("_closing", closing)
-    open_rows = labelled.where(F.col("week_from") != F.col("_closing"))
-    per_label = open_rows.groupBy("symbol", "week_from", "_closing").agg(F.count_distinct("run_id").alias("runs"))
-    closed = (
-        labelled.where(F.col("week_from") == F.col("_closing"))
-        .select("symbol", F.col("week_from").alias("_closing"))
-        .distinct()
-        .withColumn("_seen", F.lit(True))
+    pinned = valid.withColumn("_is_closing", F.col("week_from") == closing).repartition("symbol", "month")
+    per_label = pinned.groupBy("symbol", "month", "week_from").agg(
+        F.count_distinct("run_id").alias("runs"), F.max("_is_closing").alias("_is_closing")
     )
-    out = per_label.join(closed, ["symbol", "_closing"], "left")
-    return out.select("symbol", "week_from", "runs", F.coalesce("_seen", F.lit(False)).alias("closed_seen"))
+    seen = F.max("_is_closing").over(Window.partitionBy("symbol", "month"))
+    out = per_label.withColumn("closed_seen", seen).where(~F.col("_is_closing"))
+    return out.select("symbol", "week_from", "runs", "closed_seen")
 
 
 def approx_symbols_per_run(landing: DataFrame, rsd: float = 0.01) -> DataFrame:

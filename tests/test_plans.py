@@ -79,3 +79,10 @@ def test_snapshot_diff_shuffles_at_most_six_times(spark, data_dir):
         assert plan(landing_snapshot_diff(landing)).count("Exchange hashpartitioning") <= 6
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_open_month_bars_shuffles_once(spark, data_dir):
+    from barkeep.operators.landing import open_month_bars
+
+    landing = spark.read.parquet(str(data_dir / "sf0.001" / "bar_landing.parquet"))
+    assert plan(open_month_bars(landing)).count("Exchange hashpartitioning") == 1
