@@ -65,8 +65,13 @@ def approx_key_audit(df: DataFrame, key: str = "pk", rsd: float = 0.01) -> DataF
 
 
 def duplicate_keys_report(df: DataFrame, key: str = "pk") -> DataFrame:
-    """Keys stored more than once: copies and number of distinct row versions."""
-    per_version = df.where(F.col(key).isNotNull()).groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    """Keys stored more than once: copies and number of distinct row versions.
+
+    Rows are partitioned by the key once; counting versions per row and then
+    per key both reuse that partitioning.
+    """
+    keyed = df.where(F.col(key).isNotNull()).repartition(key)
+    per_version = keyed.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_version.groupBy(key).agg(
         F.sum("_n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions")
     )
@@ -146,10 +151,13 @@ def symbol_case_conflicts(landing: DataFrame) -> DataFrame:
 
 
 def stale_month_labels(history: DataFrame) -> DataFrame:
-    """(symbol, month) pairs stored under several date labels."""
-    per_label = history.groupBy("symbol", month_of("week_from").alias("month"), "week_from").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    """(symbol, month) pairs stored under several date labels.
+
+    One partitioning by (symbol, month) serves both the per-label and the
+    per-month counts.
+    """
+    pinned = history.withColumn("month", month_of("week_from")).repartition("symbol", "month")
+    per_label = pinned.groupBy("symbol", "month", "week_from").agg(F.count(F.lit(1)).alias("_n"))
     per_month = per_label.groupBy("symbol", "month").agg(
         F.sort_array(F.collect_list("week_from")).alias("labels"),
         F.max("week_from").alias("kept_label"),
