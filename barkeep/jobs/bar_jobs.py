@@ -21,11 +21,11 @@ def bar_row_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed row cast and reordered to the history table's nine columns."""
-    return ops.conform_to_target(ops.derive_stage(table(spark, folder, "bar_landing")))
+    return ops.conform_raw_bars(table(spark, folder, "bar_landing"))
 
 
 def check_bar_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Constraint violations per landed run, column and rule."""
     landing = table(spark, folder, "bar_landing")
-    conformed = ops.conform_to_target(ops.derive_stage(landing, keep=("run_id",)), keep=("run_id",))
+    conformed = ops.conform_raw_bars(landing, keep=("run_id",))
     return ops.check_constraints(conformed, by=("run_id",))

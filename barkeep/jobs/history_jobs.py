@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barkeep.jobs.common import adopted_history, table
 from barkeep.operators import quality
-from barkeep.operators.bars import conform_to_target
+from barkeep.operators.bars import conform_raw_bars
 from barkeep.operators.upsert import apply_runs_in_order, delete_matching, upsert
 from barkeep.operators.upsert import upsert_change_counts as change_counts
 from barkeep.operators.payloads import screen_payloads as screen
@@ -20,7 +20,7 @@ from barkeep.workspace import new_job_dir
 def _stage(spark: SparkSession, folder: str, run_id=None) -> DataFrame:
     landing = table(spark, folder, "bar_landing")
     run_id = load.latest_run(landing) if run_id is None else run_id
-    return conform_to_target(load.landing_stage(landing, run_id))
+    return conform_raw_bars(landing.where(F.col("run_id") == F.lit(run_id)))
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

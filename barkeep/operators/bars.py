@@ -111,3 +111,24 @@ def validate_batch(conformed: DataFrame) -> None:
     if n:
         raise BatchRejected(f"{n} constraint violations in batch")
 
+
+
+def conform_raw_bars(raw_bars: DataFrame, keep=()) -> DataFrame:
+    """Raw text bars straight to the history's nine columns.
+
+    The same result as deriving the stage and conforming it, with each price
+    text parsed once per row; for paths that do not write a text stage first.
+    """
+    parsed = raw_bars.withColumn("_o", parse_number("open")).withColumn("_c", parse_number("close"))
+    return parsed.select(
+        *keep,
+        "week_from",
+        F.col("_o").alias("open"),
+        "high",
+        "low",
+        F.col("_c").alias("close"),
+        "volume",
+        "symbol",
+        midpoint(F.col("_o"), F.col("_c")).cast("double").alias("avg"),
+        row_key("symbol", "week_from").alias("pk"),
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barkeep import workspace
 from barkeep.functions.labels import year_of
-from barkeep.operators.bars import conform_to_target, derive_stage, violation_count
+from barkeep.operators.bars import conform_raw_bars, conform_to_target, derive_stage, violation_count
 from barkeep.operators.payloads import explode_series, screen_payloads
 from barkeep.operators.quality import audit_uniqueness, run_status
 from barkeep.operators.upsert import apply_runs_in_order, upsert
@@ -158,7 +158,7 @@ def stage_merge_load(spark: SparkSession, stage_location: str, history: HistoryT
 def run_bars(screened: DataFrame) -> DataFrame:
     """Conformed bars of every kept response, tagged with their run."""
     bars = explode_series(screened, keep=("run_id", "symbol"))
-    return conform_to_target(derive_stage(bars, keep=("run_id",)), keep=("run_id",))
+    return conform_raw_bars(bars, keep=("run_id",))
 
 
 def run_validation(screened: DataFrame, bars: DataFrame) -> DataFrame:
