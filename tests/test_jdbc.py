@@ -21,3 +21,23 @@ def test_stage_round_trip_through_jdbc(spark, data_dir):
     # Overwrite replaces, it does not add.
     write_jdbc(stage, url, "STAGE", properties=props)
     assert read_jdbc(spark, url, "STAGE", properties=props).count() == stage.count()
+
+
+def test_partitioned_jdbc_read(spark):
+    df = spark.range(0, 1000).selectExpr("id", "cast(id % 7 as string) AS k")
+    url = f"jdbc:derby:memory:part{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write_jdbc(df, url, "T", properties=props)
+    back = read_jdbc(spark, url, "T", properties=props, partition_column="ID", lower_bound=0, upper_bound=1000, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == 1000
+
+
+def test_read_table_by_path_and_name(spark, data_dir):
+    from barkeep.sources.tables import read_project_table, read_table
+
+    path = str(data_dir / "sf0.001" / "bar_history.parquet")
+    by_path = read_table(spark, path)
+    by_path.createOrReplaceTempView("history_for_read_test")
+    assert read_table(spark, "history_for_read_test").count() == by_path.count()
+    assert read_project_table(spark, str(data_dir / "sf0.001"), "bar_history").columns[0] == "week_from"
