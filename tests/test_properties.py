@@ -15,7 +15,7 @@ padded = st.builds(lambda t, l, r: " " * l + t + " " * r, plain, st.integers(0,
 texts = st.one_of(plain, exponent, junk, padded, st.none())
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, database=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(texts, texts), min_size=1, max_size=40))
 def test_number_and_midpoint_match_python(spark, pairs):
     df = spark.createDataFrame(pairs, "o string, c string")
