@@ -14,19 +14,18 @@ def ranks(keys: np.ndarray) -> np.ndarray:
     return place
 
 
-def suffix_ranks(symbols: np.ndarray, ends: np.ndarray | None = None, depth: int | None = None) -> np.ndarray:
+def suffix_ranks(symbols: np.ndarray, ends: np.ndarray | None = None, covered: int = 1) -> np.ndarray:
     """The place of each suffix among the distinct suffixes, by prefix doubling.
 
     ``ends`` holds where the sequence of each position ends, when several lie in
-    a row; equal suffixes then share a place. ``depth`` stops the comparison
-    after that many symbols.
+    a row; equal suffixes then share a place. A symbol may already stand for the
+    ``covered`` elements from its position on.
     """
     n = len(symbols)
     place = ranks(symbols)
     ends = np.full(n, n) if ends is None else ends
     left = ends - np.arange(n)
-    longest = int(left.max(initial=0)) if depth is None else min(depth, int(left.max(initial=0)))
-    span = 1
+    longest, span = int(left.max(initial=0)), covered
     while span < longest:
         after = np.zeros(n, np.int64)
         more = np.flatnonzero(left > span)

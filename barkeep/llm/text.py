@@ -8,7 +8,7 @@ different words share one with a chance of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,9 +62,9 @@ def steps(batch: pa.RecordBatch, column: str, step_bytes: int = STEP_BYTES) -> I
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text begins, with one more entry for the end.
 
-    A null text counts as empty.
+    A null text counts as empty. Binary values do as well as texts.
     """
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     if data is None or not len(column):
@@ -89,14 +89,19 @@ def word_spans(data: np.ndarray, allowed: bytes) -> tuple[np.ndarray, np.ndarray
     return turns[0::2], turns[1::2]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, from one running sum over all bytes."""
+def prefix_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives a 64-bit hash of any spans of ``data``, from one running sum over it."""
     total = np.zeros(len(data) + 1, np.uint64)
     terms = data.astype(np.uint64)
     terms += np.uint64(1)
     terms *= _power("up", len(data))
     np.cumsum(terms, out=total[1:])
-    return mix((total[ends] - total[starts]) * _power("down", len(data) + 1)[starts])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * _power("down", len(data) + 1)[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``data``."""
+    return prefix_hashes(data)(starts, ends)
 
 
 def hashed_words(column: pa.Array, allowed: bytes = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
