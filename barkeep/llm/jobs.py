@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barkeep.llm.contamination import benchmark_overlap
 from barkeep.llm.exact_copies import exact_copies
 from barkeep.llm.language import detect_language, fit_languages
+from barkeep.llm.language_model import score_texts
 from barkeep.llm.mixing import mix_sources
 from barkeep.llm.near_copies import near_copies
 from barkeep.llm.page_text import extract_pages
@@ -36,6 +37,13 @@ def fold(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds every document, learned from four of five folds."""
+    docs = table(spark, folder, "documents")
+    scores = score_texts(docs, fold(5) != 1, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return scores.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near duplicates of every document."""
     return near_copies(table(spark, folder, "documents"))
