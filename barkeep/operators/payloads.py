@@ -19,6 +19,7 @@ from barkeep.functions.series import (
     envelope_is_object,
     member_for_series,
     member_is_object,
+    parse_entries,
     parse_envelope,
     parse_member,
 )
@@ -48,7 +49,7 @@ def parse_series(payloads: DataFrame, only_ok_status: bool = False) -> DataFrame
     # Each parse step is its own column; Catalyst does not inline a JSON
     # parse into several references, so every body is parsed once.
     df = df.withColumn("_parsed", F.when(F.col("has_series"), parse_member(F.col("_member"))))
-    df = df.withColumn("entries", dedupe_labels_last_wins(F.col("_parsed")))
+    df = df.withColumn("entries", parse_entries(dedupe_labels_last_wins(F.col("_parsed"))))
     df = df.withColumn("n_entries", F.when(F.col("has_series"), F.size("entries")))
     return df.drop("_env", "_member", "_parsed")
 

@@ -192,29 +192,39 @@ def payload_backfill(spark: SparkSession, payloads: DataFrame, history: HistoryT
     runs whose batch fails validation.
 
     Applying valid runs one by one in run order leaves each key with the rows
-    of the largest valid run that delivered it, so all pending runs are folded
-    in one distributed pass and one commit. The run log (applied or skipped,
-    with reason) is written first; a restart only looks at runs after the last
-    applied one.
+    of the largest valid run that delivered it. So all pending runs are folded
+    in one pass and one commit, and a missed run that is older than an applied
+    one only sets keys which no newer applied run delivered. The run log holds
+    one row per run over all calls (``read_run_log``); runs that were skipped
+    are looked at again.
     """
     workdir = workdir.rstrip("/")
-    done = history.applied_runs()
+    done = spark.createDataFrame([(r,) for r in sorted(history.applied_runs())], "run_id bigint")
     monthly = payloads.where(F.col("series") == "monthly")
-    if done:
-        monthly = monthly.where(F.col("run_id") > F.lit(max(done)))
-    responses = _overwrite_parquet(monthly, f"{workdir}/responses")
-    screened = screen_payloads(responses)
-    bars = run_bars(screened)
-    run_log = _overwrite_parquet(run_validation(screened, bars), f"{workdir}/run_log")
+    pending = monthly.join(done, "run_id", "left_anti")
+    screened = screen_payloads(_overwrite_parquet(pending, f"{workdir}/responses"))
+    bars = _overwrite_parquet(run_bars(screened), f"{workdir}/bars")
+    attempt = len(workspace.list_names(spark, f"{workdir}/run_log"))
+    run_log = _overwrite_parquet(run_validation(screened, bars), f"{workdir}/run_log/attempt={attempt}")
     valid = run_log.where(F.col("outcome") == "applied").select("run_id")
     # The list of applied run ids is run metadata: one value per run.
     applied = sorted(r["run_id"] for r in valid.collect())
     if not applied:
         return history.read()
     good = bars.join(valid, "run_id", "left_semi")
+    newer = monthly.join(done.where(F.col("run_id") > applied[0]), "run_id", "left_semi")
+    delivered = run_bars(screen_payloads(newer)).groupBy("pk").agg(F.max("run_id").alias("_newest")).withColumnRenamed("pk", "_pk")
+    good = good.join(delivered, (good["pk"] == F.col("_pk")) & (good["run_id"] < F.col("_newest")), "left_anti")
     return history.commit(apply_runs_in_order(history.read(), good), note="backfill", runs=applied)
 
 
+def read_run_log(spark: SparkSession, workdir: str) -> DataFrame:
+    """The latest entry of every run that a backfill in ``workdir`` has looked at."""
+    log = spark.read.parquet(f"{workdir.rstrip('/')}/run_log")
+    columns = [c for c in log.columns if c not in ("run_id", "attempt")]
+    return log.groupBy("run_id").agg(F.max_by(F.struct(*columns), "attempt").alias("_last")).select("run_id", "_last.*")
+
+
 def export_by_year(history: DataFrame, location: str) -> DataFrame:
     """Write the history to one subfolder per year of the date label,
     replacing any earlier export, and return it as read back."""

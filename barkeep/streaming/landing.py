@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barkeep import workspace
 from barkeep.functions.labels import is_valid_date_label
 from barkeep.functions.numbers import midpoint, parse_number, row_key
 from barkeep.plans.history_table import HistoryTable
 from barkeep.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA
-from barkeep.streaming.common import batch_folder_writer, event_time, file_stream, hour_bucket, read_current, run
+from barkeep.streaming.common import batch_folder_writer, count_by_batch, file_stream, read_batches, read_current, run
 
 # History rows carry the run that delivered them, so a late file of an
 # already applied run can be recognised as that run.
@@ -82,88 +86,59 @@ def replay_landing(
     """Fold landed snapshots into the history as they arrive.
 
     Each micro-batch is committed as one new version of ``target`` (whose
-    schema carries ``run_id``); the version records its batch id, so a batch
-    replayed after a restart is recognised and not applied twice. Rows with a
-    NULL key go to a quarantine folder per batch.
+    schema carries ``run_id``); the version records the batch and the stream it
+    came from, so a batch replayed after a restart is not applied twice, while
+    a new stream over the same table starts counting afresh. Rows with a NULL
+    key go to a quarantine folder per batch.
     """
     workdir = workdir.rstrip("/")
     quarantine = batch_folder_writer(f"{workdir}/quarantine")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = {c.get("batch_id") for c in target.commits()}
-        if batch_id in done:
+        # Spark keeps this id in the checkpoint, so it survives restarts.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if any((c.get("stream"), c.get("batch_id")) == (stream, batch_id) for c in target.commits()):
             return
-        bars = landed_bars(batch)
-        quarantine(bars.where(F.col("pk").isNull()), batch_id)
-        good = bars.where(F.col("pk").isNotNull())
-        target.commit(fold_runs(target.read(), good), note="landing replay", batch_id=batch_id)
+        bars = landed_bars(batch).persist()
+        try:
+            quarantine(bars.where(F.col("pk").isNull()), batch_id)
+            good = bars.where(F.col("pk").isNotNull())
+            target.commit(fold_runs(target.read(), good), note="landing replay", stream=stream, batch_id=batch_id)
+        finally:
+            bars.unpersist()
 
     writer = landing_stream(spark, source, pattern, max_files).writeStream.foreachBatch(apply)
     run(writer, f"{workdir}/checkpoint", trigger)
     return target.read().select(*HISTORY_COLUMNS)
 
 
-def dedup_landing(
-    spark: SparkSession,
-    source: str,
-    workdir: str,
-    pattern: str = "*.parquet",
-    watermark: str = "30 days",
-    trigger: dict | None = None,
-) -> DataFrame:
-    """Emit each distinct landed row once into an append-only Parquet table.
+def dedup_landing(spark: SparkSession, source: str, workdir: str, pattern: str = "*.parquet", trigger: dict | None = None) -> DataFrame:
+    """Emit each distinct landed row once, however late a repeat arrives.
 
-    Identical rows share ``landed_at``, so a watermark on it bounds the
-    deduplication state: a row's entry is dropped once landing time has moved
-    ``watermark`` past it.
+    Each micro-batch is compared with the rows that earlier batches emitted for
+    the same runs, so no state has to expire. A batch replayed after a restart
+    replaces its own output and is not compared with it.
     """
-    workdir = workdir.rstrip("/")
-    stream = (
-        landing_stream(spark, source, pattern)
-        .withColumn("_t", event_time("landed_at"))
-        .withWatermark("_t", watermark)
-        .dropDuplicates([*LANDING_COLUMNS, "_t"])
-        .select(*LANDING_COLUMNS)
-    )
-    out = f"{workdir}/output"
-    run(stream.writeStream.format("parquet").option("path", out).outputMode("append"), f"{workdir}/checkpoint", trigger)
-    return spark.read.schema(LANDING_SCHEMA).parquet(out)
+    out = f"{workdir.rstrip('/')}/output"
+    write = batch_folder_writer(out)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*LANDING_COLUMNS).distinct()
+        if workspace.exists(spark, out):
+            runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]  # one value per run
+            earlier = read_batches(spark, out, LANDING_SCHEMA).where((F.col("batch_id") != batch_id) & F.col("run_id").isin(runs))
+            same = [rows[c].eqNullSafe(earlier[c]) for c in LANDING_COLUMNS]
+            rows = rows.join(earlier, reduce(and_, same), "left_anti")
+        write(rows, batch_id)
 
-def run_bar_counts(
-    spark: SparkSession,
-    source: str,
-    workdir: str,
-    pattern: str = "*.parquet",
-    watermark: str = "30 days",
-    trigger: dict | None = None,
-) -> DataFrame:
+    run(landing_stream(spark, source, pattern).writeStream.foreachBatch(apply), f"{workdir.rstrip('/')}/checkpoint", trigger)
+    return read_batches(spark, out, LANDING_SCHEMA).drop("batch_id")
+
+
+def run_bar_counts(spark: SparkSession, source: str, workdir: str, pattern: str = "*.parquet", trigger: dict | None = None) -> DataFrame:
     """Rows and distinct symbols per run and clock hour of landing time."""
-    workdir = workdir.rstrip("/")
-    agg = (
-        landing_stream(spark, source, pattern)
-        .withColumn("_h", hour_bucket("landed_at"))
-        .withWatermark("_h", watermark)
-        .groupBy("run_id", "_h")
-        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("symbol").alias("_syms"))
-        .select(
-            "run_id",
-            F.col("_h").cast("timestamp_ntz").alias("window_start"),
-            "rows",
-            F.size("_syms").cast("bigint").alias("symbols"),
-        )
-    )
-    log = f"{workdir}/changelog"
-    run(agg.writeStream.outputMode("update").foreachBatch(batch_folder_writer(log)), f"{workdir}/checkpoint", trigger)
-    schema = T.StructType(
-        [
-            T.StructField("run_id", T.LongType()),
-            T.StructField("window_start", T.TimestampNTZType()),
-            T.StructField("rows", T.LongType()),
-            T.StructField("symbols", T.LongType()),
-        ]
-    )
-    return read_current(spark, log, ["run_id", "window_start"], schema)
+    rows = landing_stream(spark, source, pattern).withColumn("window_start", F.date_trunc("hour", "landed_at").cast("timestamp_ntz"))
+    return count_by_batch(rows, ["run_id", "window_start"], "rows", workdir, trigger)
 
 
 def latest_bar_state(

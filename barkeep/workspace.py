@@ -14,6 +14,7 @@ on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,16 +22,19 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Temporary folders of local sessions without that setting, by application.
+_private_roots: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables, from ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not re.match(r"local(\[|$)", master):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="barkeep-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _private_roots.setdefault(spark.sparkContext.applicationId, "") or tempfile.mkdtemp(prefix="barkeep-")
+        _private_roots[spark.sparkContext.applicationId] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")

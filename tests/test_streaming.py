@@ -1,5 +1,7 @@
 """Streaming jobs: restarts, several micro-batches and late files."""
 
+import shutil
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -51,15 +53,46 @@ def test_replay_resumes_and_applies_late_files(spark, sf, tmp_path, workdir):
     assert len(target.commits()) == n
 
 
-def test_replayed_batch_is_not_applied_twice(spark, sf, tmp_path, workdir):
+def test_second_stream_is_applied_and_a_replayed_batch_is_not(spark, sf, tmp_path, workdir):
+    runs = run_ids(sf)
+    first, second = tmp_path / "first", tmp_path / "second"
+    first.mkdir(), second.mkdir()
+    land_runs(sf, first, runs[:-1])
+    land_runs(sf, second, runs[-1:])
     target = HistoryTable(spark, f"{workdir}/history", schema=landing.REPLAY_SCHEMA)
     target.adopt(f"{sf}/bar_history.parquet")
-    bars = landing.landed_bars(spark.read.parquet(f"{sf}/bar_landing.parquet")).where(F.col("pk").isNotNull())
-    target.commit(landing.fold_runs(target.read(), bars), note="landing replay", batch_id=0)
-    before = target.read().count()
-    done = {c.get("batch_id") for c in target.commits()}
-    assert 0 in done
-    assert target.read().count() == before
+    landing.replay_landing(spark, str(first), target, f"{workdir}/a")
+    # A new checkpoint starts at batch 0 again.
+    out = landing.replay_landing(spark, str(second), target, f"{workdir}/b")
+    expected = history_jobs.history_as_of_run(spark, sf)
+    assert sorted(map(str, out.collect())) == sorted(map(str, expected.collect()))
+    commits = len(target.commits())
+    # As after a crash: the same checkpoint, but the batch is not marked as done.
+    root = workdir.removeprefix("file:")
+    shutil.copytree(f"{root}/b", f"{root}/crashed", ignore=shutil.ignore_patterns("commits"))
+    landing.replay_landing(spark, str(second), target, f"{workdir}/crashed")
+    assert len(target.commits()) == commits
+
+
+def test_late_runs_count_whatever_their_age(spark, sf, tmp_path, workdir):
+    from barkeep.streaming import payloads as payload_streams
+
+    runs = run_ids(sf)
+    landed = tmp_path / "landing"
+    landed.mkdir()
+    table = pq.read_table(f"{sf}/api_payloads.parquet")
+    requests = sorted(set(table["run_id"].to_pylist()))
+    # The newest run comes first, the others after a restart.
+    for part, asked in ((runs[-1:], requests[-1:]), (runs[:-1], requests[:-1])):
+        land_runs(sf, landed, part)
+        for r in asked:
+            pq.write_table(table.filter(pc.equal(table["run_id"], r)), f"{landed}/responses-{r}.parquet")
+        rows = landing.dedup_landing(spark, str(landed), f"{workdir}/dedup", pattern="run-*.parquet")
+        counts = landing.run_bar_counts(spark, str(landed), f"{workdir}/counts", pattern="run-*.parquet")
+        alerts = payload_streams.reject_alerts(spark, str(landed), f"{workdir}/alerts", pattern="responses-*.parquet")
+    for out, name in ((rows, "stream_landing_dedup"), (counts, "stream_run_bar_counts"), (alerts, "stream_reject_alerts")):
+        same, only_s, only_d = diff(out, sf, reference_sql()[name])
+        assert same and not only_s and not only_d, name
 
 
 def test_dedup_restart_emits_each_row_once(spark, sf, tmp_path, workdir):
@@ -117,13 +150,10 @@ def test_changelog_compaction_keeps_the_view(spark, sf, tmp_path, workdir):
     landed = tmp_path / "landing"
     landed.mkdir()
     land_runs(sf, landed, runs[: len(runs) // 2])
-    first = landing.run_bar_counts(spark, str(landed), workdir)
-    schema = first.schema
-    upto = compact_changelog(spark, f"{workdir}/changelog", ["run_id", "window_start"], schema)
+    first = landing.latest_bar_state(spark, str(landed), workdir)
+    upto = compact_changelog(spark, f"{workdir}/changelog", ["symbol"], first.schema)
     assert _snapshots(spark, f"{workdir}/changelog") == [upto]
     land_runs(sf, landed, runs[len(runs) // 2 :])
-    land_runs(sf, landed, runs[-1:], suffix="-again")  # the latest run lands a second time
-    out = landing.run_bar_counts(spark, str(landed), workdir)
-    same, only_s, only_d = diff(out, str(landed), reference_sql()["stream_run_bar_counts"].replace(
-        "FROM bar_landing", "FROM read_parquet('" + str(landed) + "/*.parquet')"))
+    out = landing.latest_bar_state(spark, str(landed), workdir)
+    same, only_s, only_d = diff(out, sf, reference_sql()["stream_latest_bar_state"])
     assert same and not only_s and not only_d
