@@ -137,7 +137,10 @@ def near_copies(
     return rows.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, all columns as they were."""
-    kept = near_copies(docs, id_column, text_column).where("kept").select(F.col(id_column).alias("kept_id"))
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, band_slots: int = BAND_SLOTS) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, all columns as they were.
+
+    A lower ``percent`` needs fewer ``band_slots``, or more links are missed.
+    """
+    kept = near_copies(docs, id_column, text_column, percent, band_slots=band_slots).where("kept").select(F.col(id_column).alias("kept_id"))
     return docs.join(kept, docs[id_column].eqNullSafe(kept["kept_id"]), "left_semi")

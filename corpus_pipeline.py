@@ -31,8 +31,8 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_copies(docs)
+    """Keep one document of each group of texts that share four fifths of their word shingles or more."""
+    return drop_near_copies(docs, percent=80, band_slots=5)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barkeep.llm import jobs
 from barkeep.llm.components import components
 from barkeep.llm.contamination import benchmark_overlap
@@ -84,6 +85,14 @@ def test_near_copies(docs, texts):
         assert found == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_near_copy_stage_takes_four_fifths(spark):
+    words = [f"w{i}" for i in range(54)]
+    close = [*words[:27], "other", *words[28:]]  # 45 of 55 shingles shared
+    far = [*words[:13], "other", *words[14:40], "other", *words[41:]]  # 40 of 60
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, close, far))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()} == {0, 2}
+
+
 def test_components(spark):
     draw = random.Random(1)
     links = [(draw.randrange(300), draw.randrange(300)) for _ in range(200)] + [(400 + i, 401 + i) for i in range(60)]
