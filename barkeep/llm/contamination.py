@@ -185,8 +185,9 @@ def benchmark_overlap(
     rows = results[0]
     if len(results) > 1:
         rows = reduce(DataFrame.union, results).groupBy(F.col("row.row").alias("row"))
-        rows = rows.agg(F.first("n_words").alias("n_words"), _merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))
+        rows = rows.agg(F.first("n_words").alias("n_words"), _merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
         rows = rows.withColumn("row", F.col("row").dropFields("place"))
+    rows = rows.withColumn("items", F.array_sort(F.array_distinct("items")))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     rows = rows.withColumn("n_hit", n_hit)
     return rows.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))

@@ -143,6 +143,14 @@ def test_benchmark_overlap(spark, docs, texts):
             assert row.contaminated == (bool(hit) and 20 * len(hit) >= len(w))
 
 
+def test_items_come_as_sorted_text(spark):
+    passages = [" ".join(f"{name}{i}" for i in range(13)) for name in "ab"]
+    benchmark = spark.createDataFrame([(2, passages[0]), (10, passages[1]), (10, passages[1] + " more")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " and ".join(passages))], "doc_id long, text string")
+    for items_per_pass in (100, 1):
+        assert benchmark_overlap(docs, benchmark, items_per_pass=items_per_pass).first()["items"] == ["10", "2"]
+
+
 def test_suffixes_and_index():
     draw = np.random.default_rng(0)
     for _ in range(100):
