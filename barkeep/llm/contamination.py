@@ -27,8 +27,9 @@ from barkeep.llm.text import LETTER_OR_DIGIT, hashed_words, mix, rows_of
 
 PHRASE_WORDS = 13
 
-#: Benchmark items that one pass over the texts searches for. More items take more passes, so what a task holds stays bounded.
+#: Benchmark items, and bytes of them, that one pass over the texts searches for. More take more passes, so what a task and the driver hold stays bounded.
 ITEMS_PER_PASS = 10_000
+BYTES_PER_PASS = 4_000_000
 
 RESULT = "n_words long, spans array<struct<start: int, end: int>>, items array<string>"
 
@@ -147,14 +148,31 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start: int, end: int>>"), add)
 
 
-def _phrase_sets(benchmark: DataFrame, item_column: str, text_column: str, length: int, items_per_pass: int) -> Iterator[Phrases]:
-    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).cast("string").alias("text"))
-    parts = max(1, ceil(items.count() / items_per_pass))
+def _phrase_sets(items: DataFrame, parts: int, length: int) -> Iterator[Phrases]:
+    """The phrases of each part of the items, collected when their turn comes."""
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         yield Phrases.of([r["item"] or "" for r in rows], pa.array([r["text"] for r in rows], pa.string()), length)
 
 
+def _in_passes(docs: DataFrame, text_column: str, keep: tuple[str, ...], phrase_sets: Iterator[Phrases]) -> DataFrame:
+    """What ``map_texts`` gives for all phrases at once, found by one pass over the texts for each set of them."""
+    context = docs.sparkSession.sparkContext
+    row = F.struct(*[docs[c] for c in keep]).alias("row")
+    docs = written(docs.select(row, F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text")), "texts")
+    results = []
+    for phrases in phrase_sets:
+        sent = context.broadcast(phrases)
+        found = map_texts(docs, "text", ("place",), _overlaps(sent), RESULT)
+        # The first pass gives every text's number of words, the others only what they find.
+        found = found.where(F.size("items") > 0) if results else found
+        results.append(written(found.select("row.place", "n_words", "spans", "items"), "overlaps"))
+        sent.destroy()
+    found = reduce(DataFrame.union, results).groupBy("place")
+    found = found.agg(F.first("n_words").alias("n_words"), _merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+    return docs.select("row", "place").join(found, "place").drop("place")
+
+
 def benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -164,6 +182,7 @@ def benchmark_overlap(
     item_text_column: str = "text",
     phrase_words: int = PHRASE_WORDS,
     items_per_pass: int = ITEMS_PER_PASS,
+    bytes_per_pass: int = BYTES_PER_PASS,
 ) -> DataFrame:
     """For each row of ``docs``, the words that occurrences of benchmark phrases cover.
 
@@ -175,18 +194,14 @@ def benchmark_overlap(
     texts have no words; items without words are never found; rows that repeat
     an id are marked each.
     """
-    results = []
-    phrase_sets = list(_phrase_sets(benchmark, item_column, item_text_column, phrase_words, items_per_pass))
-    if len(phrase_sets) > 1:
-        docs = written(docs.select(F.struct(*[docs[c] for c in keep], F.monotonically_increasing_id().alias("place")).alias("row"), docs[text_column].alias("text")), "texts")
-        keep, text_column = ("row",), "text"
-    for phrases in phrase_sets:
-        results.append(map_texts(docs, text_column, keep, _overlaps(docs.sparkSession.sparkContext.broadcast(phrases)), RESULT))
-    rows = results[0]
-    if len(results) > 1:
-        rows = reduce(DataFrame.union, results).groupBy(F.col("row.row").alias("row"))
-        rows = rows.agg(F.first("n_words").alias("n_words"), _merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
-        rows = rows.withColumn("row", F.col("row").dropFields("place"))
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).cast("string").alias("text"))
+    n_items, n_bytes = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    parts = max(1, ceil(n_items / items_per_pass), ceil(n_bytes / bytes_per_pass))
+    phrase_sets = _phrase_sets(items, parts, phrase_words)
+    if parts > 1:
+        rows = _in_passes(docs, text_column, keep, phrase_sets)
+    else:
+        rows = map_texts(docs, text_column, keep, _overlaps(docs.sparkSession.sparkContext.broadcast(next(phrase_sets))), RESULT)
     rows = rows.withColumn("items", F.array_sort(F.array_distinct("items")))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     rows = rows.withColumn("n_hit", n_hit)

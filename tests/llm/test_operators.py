@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from barkeep.llm import jobs
 from barkeep.llm.components import components
-from barkeep.llm.contamination import benchmark_overlap
+from barkeep.llm.contamination import Phrases, benchmark_overlap
 from barkeep.llm.exact_copies import drop_exact_copies, exact_copies
 from barkeep.llm.language import detect_language, fit_languages
 from barkeep.llm.language_model import score_texts
@@ -151,6 +151,21 @@ def test_items_come_as_sorted_text(spark):
         assert benchmark_overlap(docs, benchmark, items_per_pass=items_per_pass).first()["items"] == ["10", "2"]
 
 
+def test_long_benchmark_items_are_collected_in_parts(spark, monkeypatch):
+    sizes = []
+
+    def of(item_ids, texts, length, make=Phrases.of):
+        sizes.append(sum(map(len, texts.to_pylist())))
+        return make(item_ids, texts, length)
+
+    monkeypatch.setattr(Phrases, "of", of)
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(300))) for i in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = benchmark_overlap(benchmark.withColumnRenamed("item_id", "doc_id"), benchmark, bytes_per_pass=20_000).collect()
+    assert {(r.row.doc_id, r.n_hit, *r["items"]) for r in rows} == {(i, 300, str(i)) for i in range(40)}
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_suffixes_and_index():
     draw = np.random.default_rng(0)
     for _ in range(100):
