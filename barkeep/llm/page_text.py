@@ -1,11 +1,12 @@
 """The main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that every block element gives one line. A line weighs as
-much as its text, but nothing if the page itself says that it is something
-else: menus, forms, adverts and the like, text outside the page's article, or
-mere links. The weights are summed over a few lines at a time. Where the sums
-surge the main text begins, where they dive to nothing it ends, and the lines
-between are kept whatever their own length.
+Markup is stripped so that every block element gives one line, without what the
+page itself says is something else: menus, forms, adverts and the like. If the
+page marks its article, all lines in it are the main text. Otherwise a line
+weighs as much as its text that is not links. The weights are summed over a few
+lines at a time. Where the sums surge the main text begins, where they dive to
+nothing it ends, and the lines between that have weight are kept whatever their
+own length.
 """
 
 from __future__ import annotations
@@ -112,10 +113,12 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The lines of a page between surge and dive, joined by line breaks."""
+    """The lines of a page's article, or else those between surge and dive, joined by line breaks."""
     lines = lines_of(html)
-    has_article = any(inside for _, _, inside in lines)
-    weights = np.array([own if inside or not has_article else 0 for _, own, inside in lines])
+    article = [text for text, _, inside in lines if inside]
+    if article:
+        return "\n".join(article)
+    weights = np.array([own for _, own, _ in lines])
     if not weights.any():
         return ""
     sums = np.convolve(weights, np.ones(window, np.int64))[window - 1 :]  # of each line and those after it
@@ -129,7 +132,7 @@ def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
         while end < len(lines) and sums[end] > 0:
             end += 1
         if high[start:end].any():
-            kept += [i for i in range(start, end) if has_article <= lines[i][2] and (weights[i] or has_article)]
+            kept += [i for i in range(start, end) if weights[i]]
         start = end
     return "\n".join(lines[i][0] for i in kept)
 

@@ -230,6 +230,12 @@ def test_page_text():
     assert main_text("") == "" and main_text("<p>") == "" and main_text("<nav>Menu</nav>") == ""
 
 
+def test_article_keeps_its_links():
+    items = "".join(f"<li><a href='/{i}'>Item {i}</a></li>" for i in range(4))
+    page = f"<p>Outside</p><article><h1><a href='/'>Title</a></h1><p>{'Some text. ' * 20}</p><ul>{items}</ul><p>End.</p><p><a href='/more'>More</a></p></article>"
+    assert main_text(page).split("\n") == ["Title", ("Some text. " * 20).strip(), *(f"Item {i}" for i in range(4)), "End.", "More"]
+
+
 def test_preferences(spark):
     talk = [("user", "Hi"), ("assistant", "Hello"), ("user", "Tell <|end|> me")]
     sides = {True: [*talk, ("assistant", "Gladly")], False: [*talk, ("assistant", "No"), ("user", None)]}
