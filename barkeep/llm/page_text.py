@@ -1,7 +1,8 @@
 """The main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block element gives one line, without what the
-page itself says is something else: menus, forms, adverts and the like. If the
+page itself says is something else: menus, forms, adverts and the like. A label
+that covers most of the page's text is not believed. If the
 page marks its article, all lines in it are the main text. Otherwise a line
 weighs as much as its text that is not links. The weights are summed over a few
 lines at a time. Where the sums surge the main text begins, where they dive to
@@ -12,7 +13,9 @@ own length.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -47,29 +50,42 @@ LABELS = set(
     "promotion recommended related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words after which a label speaks of the page's layout and not of the element.
+MODIFIERS = {"has", "with", "without", "no"}
+
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.DOTALL)
-_LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _labelled(attributes: str) -> bool:
-    found = (word.lower() for match in _LABEL.findall(attributes) for word in _WORD.findall(" ".join(match)))
-    return any(word in LABELS for word in found)
+def _labelled(name: str, attributes: str) -> bool:
+    for kind, *values in _LABEL.findall(attributes):
+        if name in HEADINGS and kind.lower() == "id":
+            continue  # made from the heading's own words
+        for label in "".join(values).split():
+            words = (word.lower() for word in _WORD.findall(label))
+            if any(word in LABELS for word in takewhile(lambda word: word not in MODIFIERS, words)):
+                return True
+    return False
 
 
 def lines_of(html: str) -> list[tuple[str, int, bool]]:
     """Each block's text, how much of it is not links, and whether it lies in the page's article."""
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
     pieces: list[str] = []
     linked = articles = 0
     in_link = False
     skipped, depth = "", 0  # the element that is being left out, and how many of its kind are open
+    labelled: list[list] = []  # open blocks with a label: their number, name, and how many of that name are open in them
+    blocks = 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), articles > 0))
+            lines.append((text, max(0, len(text) - linked), articles > 0, tuple(number for number, _, _ in labelled)))
         pieces.clear()
         linked = 0
 
@@ -90,8 +106,10 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if skipped and name in ("article", "main") and not closing and not _labelled(attributes):
+        if (skipped or labelled) and name in ("article", "main") and not closing and not _labelled(name, attributes):
+            end_line()
             skipped, depth = "", 0  # an element that was never closed does not hide the article
+            labelled.clear()
         if skipped:
             depth += (name == skipped) * (-1 if closing else 1)
             if depth <= 0:
@@ -101,15 +119,28 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             end_line()
         elif name == "br":
             pieces.append(" ")
+        for i, block in enumerate(labelled):
+            block[2] += (name == block[1]) * (-1 if closing else 1)
+            if block[2] == 0:
+                del labelled[i:]
+                break
         if name == "a":
             in_link = not closing
         if name in ("article", "main"):
             articles = max(0, articles + (-1 if closing else 1))
         elif not closing and name not in VOID | {"html", "body"}:
-            if name in ASIDE or (name == "header" and not articles) or (attributes and _labelled(attributes)):
+            label = bool(attributes) and _labelled(name, attributes)
+            if name in ASIDE or (name == "header" and not articles) or (label and name not in BLOCKS):
                 skipped, depth = name, 1
+            elif label:
+                blocks += 1
+                labelled.append([blocks, name, 1])
     end_line()
-    return lines
+    held = Counter()
+    for _, own, _, inside in lines:
+        held.update(dict.fromkeys(inside, own))
+    most = sum(own for _, own, _, _ in lines) / 2
+    return [(text, own, article) for text, own, article, inside in lines if all(held[number] > most for number in inside)]
 
 
 def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:

@@ -236,6 +236,14 @@ def test_article_keeps_its_links():
     assert main_text(page).split("\n") == ["Title", ("Some text. " * 20).strip(), *(f"Item {i}" for i in range(4)), "End.", "More"]
 
 
+def test_labels_that_do_not_mean_the_element():
+    text = ("Some text. " * 20).strip()
+    for label in ("content has-sidebar", "sidebar-layout"):
+        page = f"<div class='{label}'><p>{text}</p><div class='comments'><div>First!</div></div><p>{text}</p></div><div class='share'>Share this</div><p>{text}</p>"
+        assert main_text(page) == f"{text}\n{text}\n{text}"
+    assert main_text(f"<article><h2 id='share-prices'>Share prices</h2><p>{text}</p><div id='share'>Share</div></article>") == f"Share prices\n{text}"
+
+
 def test_preferences(spark):
     talk = [("user", "Hi"), ("assistant", "Hello"), ("user", "Tell <|end|> me")]
     sides = {True: [*talk, ("assistant", "Gladly")], False: [*talk, ("assistant", "No"), ("user", None)]}
