@@ -5,7 +5,9 @@ anywhere else. Comparing all strings of a corpus is split up by anchors: the
 anchor of a string is the shorter run of bytes inside it with the smallest
 hash. Equal strings have equal anchors at the same place, so only the
 surroundings of recurring anchors need a closer look, and most of those are
-simply the same throughout.
+simply the same throughout. An anchor with very many surroundings is made longer
+on both sides, in the end up to the whole string, so that no group of strings to
+compare grows with the corpus.
 
 What is left is compared by prefix-free parsing. Where a rolling hash of the
 text hits a given value, a phrase ends and the next begins. Passages that recur
@@ -18,6 +20,7 @@ text, in which repeated strings are neighbours.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -36,7 +39,7 @@ ANCHOR = 96
 #: Bytes of a trigger, and one in how many positions is one.
 TRIGGER, TRIGGER_EVERY = 8, 32
 
-#: Surroundings compared in one task, and bytes of them sorted at a time.
+#: Surroundings compared in one task and the most of one anchor, and bytes of them sorted at a time.
 TASK_PIECES = 8000
 SORT_BYTES = 1_000_000
 
@@ -57,11 +60,12 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray, length: int, anchor:
     """The pieces of texts whose strings share an anchor.
 
     For each piece: the text, the place of its first string, the number of
-    strings, a hash of the anchor and one of the piece and the anchor's place.
+    strings, how far behind that place the anchor is, a hash of the anchor and
+    one of the piece and the anchor's place.
     """
     empty = np.zeros(0, np.int64)
     if len(data) < length:
-        return empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
+        return empty, empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
     span_hash = prefix_hashes(data)
     places = np.arange(len(data) - anchor + 1)
     hashes = span_hash(places, places + anchor)
@@ -77,7 +81,7 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray, length: int, anchor:
     count = np.diff(np.append(begin, len(own)))
     start, text, own = strings[begin], text[begin], own[begin]
     piece = span_hash(start, start + count - 1 + length) + (own - start).astype(np.uint64)
-    return text, start - offsets[text], count, hashes[own], piece
+    return text, start - offsets[text], count, own - start, hashes[own], piece
 
 
 def repeated_strings(data: np.ndarray, firsts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
@@ -127,10 +131,10 @@ def _anchors(length: int, anchor: int):
     def start():
         def find(texts: pa.Array) -> list[pa.Array]:
             data, offsets = utf8(texts)
-            text, place, strings, key, piece = anchored_pieces(data, offsets, length, anchor)
-            columns = [pa.array(key.view(np.int64)), pa.array(piece.view(np.int64)), pa.array(place, pa.int32()), pa.array(strings, pa.int32())]
+            text, place, strings, ahead, key, piece = anchored_pieces(data, offsets, length, anchor)
+            columns = [pa.array(key.view(np.int64)), pa.array(piece.view(np.int64)), *(pa.array(values, pa.int32()) for values in (place, strings, ahead))]
             firsts = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
-            return [pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(columns, ["anchor", "piece", "start", "strings"]))]
+            return [pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(columns, ["anchor", "piece", "start", "strings", "ahead"]))]
 
         return find
 
@@ -165,6 +169,38 @@ def _compare(length: int):
     return compare
 
 
+def _surroundings(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
+    """Pieces with their ``bytes``."""
+    fields = ("anchor", "start", "strings", "ahead", "once")
+    places = pieces.groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias("places"))
+    content = F.col("text").cast("binary")
+    cut = F.transform("places", lambda p: F.struct(*[p[c].alias(c) for c in fields], F.substring(content, p["start"] + 1, p["strings"] + (length - 1)).alias("bytes")))
+    return texts.join(places, "doc").select("doc", F.inline(cut))
+
+
+def _with_longer_anchors(surroundings: DataFrame, length: int, width: int) -> DataFrame:
+    """Surroundings cut into pieces whose strings have more in common than their anchor.
+
+    The strings of a piece begin at up to ``width`` neighbouring distances before
+    the anchor, so they share all but ``width - 1`` bytes, which are the new
+    anchor. Equal strings begin at the same distance and meet again.
+    """
+    nearest, farthest = F.floor((F.col("ahead") - F.col("strings") + 1) / width), F.floor(F.col("ahead") / width)
+    rows = surroundings.select("*", F.explode(F.sequence(nearest.cast("int"), farthest.cast("int"))).alias("nth"))
+    common = F.col("ahead") - F.col("nth") * width
+    rows = rows.withColumn("common", common).withColumn("skipped", F.greatest(F.lit(0), F.col("common") - (width - 1)))
+    strings = F.least(F.col("strings") - 1, F.col("common")) - F.col("skipped") + 1
+    return rows.withColumn("strings", strings).select(
+        "doc",
+        F.xxhash64("nth", F.substring("bytes", F.col("common") + 1, F.lit(length - width + 1))).alias("anchor"),
+        F.xxhash64(F.substring("bytes", F.col("skipped") + 1, F.col("strings") + (length - 1))).alias("piece"),
+        (F.col("start") + F.col("skipped")).alias("start"),
+        "strings",
+        (F.col("ahead") - F.col("skipped")).alias("ahead"),
+        "once",
+    )
+
+
 def _remove(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,22 +237,26 @@ def long_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     # A row is known by its id and text; rows that share both have the same repeats.
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("id", "text"))
-    pieces = map_texts(texts, "text", ("doc",), _anchors(length, anchor), "pieces array<struct<anchor: long, piece: long, start: int, strings: int>>")
-    pieces = written(pieces.select("row.doc", F.inline("pieces")), "pieces")
-    # One occurrence of each piece stands for all; all values of ``first`` are from the same row.
-    kinds = pieces.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("times"), *[F.first(c).alias(c) for c in ("doc", "start", "strings")])
-    kinds = kinds.withColumn("surroundings", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-    kinds = written(kinds.where("times > 1 or surroundings > 1"), "kinds")
-    same = pieces.join(kinds.where("times > 1").select("anchor", "piece"), ["anchor", "piece"]).select("doc", "start", "strings")
-
-    unlike = kinds.where("surroundings > 1")
-    tasks = ceil(unlike.count() / TASK_PIECES)
-    places = unlike.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "strings", (F.col("times") == 1).alias("once"))).alias("places"))
-    content = F.col("text").cast("binary")
-    cut = F.transform("places", lambda p: F.struct(p["anchor"].alias("anchor"), p["start"].alias("start"), p["strings"].alias("strings"), p["once"].alias("once"), F.substring(content, p["start"] + 1, p["strings"] + (length - 1)).alias("bytes")))
-    surroundings = texts.join(places, "doc").select("doc", F.inline(cut))
-    bucket = F.pmod(F.xxhash64("anchor"), F.lit(max(1, tasks))).alias("bucket")
-    partly = surroundings.groupBy(bucket).applyInArrow(_compare(length), "doc long, start int, strings int")
-
-    spans = same.union(partly).groupBy("doc").agg(F.collect_list(F.struct("start", "strings")).alias("repeats"))
+    pieces = map_texts(texts, "text", ("doc",), _anchors(length, anchor), "pieces array<struct<anchor: long, piece: long, start: int, strings: int, ahead: int>>")
+    pieces = written(pieces.select("row.doc", F.inline("pieces")), "pieces").withColumn("once", F.lit(True))
+    spans = []
+    # Each round takes what the last one's anchors leave too crowded. With the whole string as anchor there are no other surroundings.
+    for width in (max(1, (length - anchor) // 5), 1, None):
+        # One occurrence of each piece stands for all; all values of ``first`` are from the same row.
+        kinds = pieces.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("times"), *[F.first(c).alias(c) for c in ("doc", "start", "strings", "ahead", "once")])
+        kinds = kinds.withColumn("surroundings", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+        kinds = written(kinds.where("times > 1 or surroundings > 1"), "kinds")
+        spans.append(pieces.where("once").join(kinds.where("times > 1").select("anchor", "piece"), ["anchor", "piece"]).select("doc", "start", "strings"))
+
+        unlike = kinds.where("surroundings > 1").withColumn("once", F.expr("once and times = 1"))
+        crowded = F.col("surroundings") > TASK_PIECES
+        few, many = unlike.agg(F.count_if(~crowded), F.count_if(crowded)).first()
+        bucket = F.pmod(F.xxhash64("anchor"), F.lit(max(1, ceil(few / TASK_PIECES)))).alias("bucket")
+        compared = _surroundings(texts, unlike.where(~crowded), length).groupBy(bucket)
+        spans.append(compared.applyInArrow(_compare(length), "doc long, start int, strings int"))
+        if not many or not width:
+            break
+        pieces = written(_with_longer_anchors(_surroundings(texts, unlike.where(crowded), length), length, width), "pieces")
+
+    spans = reduce(DataFrame.union, spans).groupBy("doc").agg(F.collect_list(F.struct("start", "strings")).alias("repeats"))
     return texts.join(spans, "doc", "left").select("id", "text", "repeats").mapInArrow(_remove(length), f"id {docs.schema[id_column].dataType.simpleString()}, {REMAINS}").withColumnRenamed("id", id_column)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from barkeep.llm import jobs
+from barkeep.llm import jobs, repeats
 from barkeep.llm.components import components
 from barkeep.llm.contamination import Phrases, benchmark_overlap
 from barkeep.llm.exact_copies import drop_exact_copies, exact_copies
@@ -118,6 +118,34 @@ def test_long_repeats(docs, texts):
         assert [(s.start, s.end) for s in row.removed] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
 
 
+def test_common_passage_in_many_surroundings(spark, monkeypatch):
+    draw = random.Random(5)
+
+    def letters(n):
+        return "".join(draw.choices("abcdefgh", k=n))
+
+    def compare(length, make=repeats._compare):
+        def checked(table):
+            assert table.num_rows <= 100
+            return make(length)(table)
+
+        return checked
+
+    monkeypatch.setattr(repeats, "TASK_PIECES", 20)
+    monkeypatch.setattr(repeats, "_compare", compare)
+    short, long = letters(250), letters(390)
+    rows = [letters(500) + (short, long)[i % 2] + letters(500) for i in range(400)]
+    rows += [letters(50) + rows[k][300:1000] + letters(50) for k in (0, 1)]
+    found = {r.doc_id: [(s.start, s.end) for s in r.removed] for r in long_repeats(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    times = Counter(text[k : k + 400] for text in rows for k in range(len(text) - 399))
+    for i, text in enumerate(rows):
+        gone = bytearray(len(text))
+        for k in range(len(text) - 399):
+            if times[text[k : k + 400]] > 1:
+                gone[k : k + 400] = b"\1" * 400
+        assert found[i] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
+
+
 def test_benchmark_overlap(spark, docs, texts):
     long_text = texts[0]
     items = [(1, texts[1]), (2, long_text), (10, "the of"), (3, None), (4, ""), (5, "never seen words"), (6, "LA")]
