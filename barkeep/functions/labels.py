@@ -20,6 +20,12 @@ def year_of(week_from="week_from") -> Column:
     return F.substring(_col(week_from), 1, 4)
 
 
+def key_year(pk="pk") -> Column:
+    """Year of the date label that ends a bar key; ``other`` for a key that is missing or ends otherwise."""
+    year = F.regexp_extract(_col(pk), "([0-9]{4})-[0-9]{2}-[0-9]{2}$", 1)
+    return F.when(year != "", year).otherwise(F.lit("other"))
+
+
 def label_date(week_from="week_from") -> Column:
     """DATE of a ``yyyy-MM-dd`` label that names a real day, else NULL."""
     c = _col(week_from)

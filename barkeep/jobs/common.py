@@ -27,9 +27,17 @@ def history_path(folder: str) -> str:
 
 
 def adopted_history(spark: SparkSession, folder: str, job: str) -> tuple[HistoryTable, str]:
-    """A fresh history table whose first version is the given ``bar_history``
-    (adopted in place, not copied), and the job's work folder."""
+    """The history table that a job works on, and the job's work folder.
+
+    With ``spark.barkeep.history.location`` set, all jobs share the table at that
+    place, so each run builds on what earlier ones left; it is listed in the
+    catalog under ``spark.barkeep.history.name``. Without the setting a job gets a
+    table of its own. Either way a new table starts from ``bar_history`` in
+    ``folder``, used in place and not copied.
+    """
     workdir = new_job_dir(spark, job)
-    hist = HistoryTable(spark, f"{workdir}/history")
+    location = spark.conf.get("spark.barkeep.history.location", None)
+    name = spark.conf.get("spark.barkeep.history.name", "barkeep_bar_history")
+    hist = HistoryTable(spark, location or f"{workdir}/history", name if location else None)
     hist.adopt(history_path(folder))
     return hist, workdir

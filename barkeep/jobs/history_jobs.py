@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.jobs.common import adopted_history, table
+from barkeep.jobs.common import adopted_history, history_path, table
 from barkeep.operators import quality
 from barkeep.operators.bars import conform_raw_bars
-from barkeep.operators.upsert import apply_runs_in_order, delete_matching, upsert
+from barkeep.operators.upsert import apply_runs_in_order, delete_matching, latest_run_rows
 from barkeep.operators.upsert import upsert_change_counts as change_counts
 from barkeep.operators.payloads import screen_payloads as screen
 from barkeep.plans import load
+from barkeep.plans.history_table import HistoryTable
 from barkeep.schemas import HISTORY_COLUMNS
 from barkeep.streaming.landing import landed_bars
 from barkeep.workspace import new_job_dir
@@ -29,12 +30,32 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_history_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Ensure the history table exists (an existing one is left alone)."""
+    """Ensure the history table exists and is listed in the catalog (an existing one is left alone)."""
     hist, _ = adopted_history(spark, folder, "create_history_table")
+    hist.name = hist.name or "barkeep_bar_history"
     hist.create_if_absent()
     return hist.read()
 
 
+def history_version_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The commit log of a history that a catch-up and a later session have brought up to date.
+
+    Version 0 is ``bar_history``. The catch-up applies all landed runs but the
+    latest one, which a session of its own then applies to the table it finds
+    under its catalog name.
+    """
+    workdir = new_job_dir(spark, "history_version_log")
+    name = "barkeep_" + workdir.rsplit("-", 1)[-1]
+    HistoryTable(spark, f"{workdir}/history", name).adopt(history_path(folder), note="created from bar_history")
+    last = load.latest_run(table(spark, folder, "bar_landing"))
+    steps = [("catch-up", spark, F.col("run_id") < F.lit(last)), ("scheduled load", spark.newSession(), F.col("run_id") == F.lit(last))]
+    for note, session, wanted in steps:
+        load.apply_landed_runs(HistoryTable.named(session, name), table(session, folder, "bar_landing").where(wanted), note)
+    log = HistoryTable.named(spark, name).log()
+    spark.sql(f"DROP VIEW {name}")
+    return log
+
+
 def delete_staged_keys(spark: SparkSession, folder: str, run_id=None) -> DataFrame:
     """History rows left after deleting every key staged by one landed run."""
     hist = read_history(spark, folder)
@@ -44,7 +65,7 @@ def delete_staged_keys(spark: SparkSession, folder: str, run_id=None) -> DataFra
 def upsert_history(spark: SparkSession, folder: str, run_id=None) -> DataFrame:
     """Upsert one landed run's stage, committed as a new history version."""
     hist, _ = adopted_history(spark, folder, "upsert_history")
-    return hist.commit(upsert(hist.read(), _stage(spark, folder, run_id)), note="upsert")
+    return hist.upsert(_stage(spark, folder, run_id))
 
 
 def append_history(spark: SparkSession, folder: str, run_id=None) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barkeep.functions.numbers import midpoint, parse_number, row_key
@@ -15,7 +19,7 @@ MAX_LENGTH_COLUMNS = ["week_from", "high", "low", "volume", "symbol", "pk"]
 
 
 class BatchRejected(Exception):
-    """A batch broke the history's constraints; nothing was written."""
+    """A batch broke the history's constraints; the history was not touched."""
 
 
 def add_midpoint(df: DataFrame, open_col="open", close_col="close", out="avg") -> DataFrame:
@@ -38,14 +42,13 @@ def derive_stage(raw_bars: DataFrame, keep=()) -> DataFrame:
     return add_key(add_midpoint(raw_bars)).select(*keep, *STAGE_COLUMNS)
 
 
-def conform_to_target(stage: DataFrame, schema=HISTORY_SCHEMA, keep=()) -> DataFrame:
-    """Reorder and cast stage rows to the history's columns and types.
+def conformed_columns(stage: DataFrame, schema=HISTORY_SCHEMA) -> list[Column]:
+    """The history's columns as expressions over stage rows.
 
     Numeric columns that arrive as text are read with the strict number rule,
     so bad prices become NULL here and are caught by the constraint check.
-    Columns named in ``keep`` (such as ``run_id``) are carried in front.
     """
-    out = [F.col(c) for c in keep]
+    out = []
     for f in schema.fields:
         c = F.col(f.name)
         src = stage.schema[f.name].dataType if f.name in stage.columns else None
@@ -54,7 +57,25 @@ def conform_to_target(stage: DataFrame, schema=HISTORY_SCHEMA, keep=()) -> DataF
         elif src is not None and src != f.dataType:
             c = c.try_cast(f.dataType)
         out.append(c.alias(f.name))
-    return stage.select(*out)
+    return out
+
+
+def conform_to_target(stage: DataFrame, schema=HISTORY_SCHEMA, keep=()) -> DataFrame:
+    """Reorder and cast stage rows to the history's columns and types.
+
+    Columns named in ``keep`` (such as ``run_id``) are carried in front.
+    """
+    return stage.select(*keep, *conformed_columns(stage, schema))
+
+
+def constraint_rules(inside: str = "") -> dict[tuple[str, str], Column]:
+    """Whether a conformed row breaks the history's rules, by column and rule.
+
+    ``inside`` is the prefix of the columns where they are fields of a struct.
+    """
+    rules = {(c, "not_null"): F.col(inside + c).isNull() for c in NOT_NULL_COLUMNS}
+    too_long = {(c, f"max_length_{HISTORY_TEXT_LIMIT}"): F.coalesce(F.length(inside + c) > HISTORY_TEXT_LIMIT, F.lit(False)) for c in MAX_LENGTH_COLUMNS}
+    return rules | too_long
 
 
 def check_constraints(conformed: DataFrame, by=("run_id",)) -> DataFrame:
@@ -64,53 +85,33 @@ def check_constraints(conformed: DataFrame, by=("run_id",)) -> DataFrame:
     per (group, column, rule). A count of 0 is reported too.
     """
     by = [c for c in by if c in conformed.columns]
-    aggs = []
-    names = []
-    for c in NOT_NULL_COLUMNS:
-        n = f"{c}|not_null"
-        aggs.append(F.count_if(F.col(c).isNull()).alias(n))
-        names.append(n)
-    for c in MAX_LENGTH_COLUMNS:
-        n = f"{c}|max_length_256"
-        aggs.append(F.count_if(F.length(c) > HISTORY_TEXT_LIMIT).alias(n))
-        names.append(n)
-    counts = conformed.groupBy(*by).agg(*aggs)
-    total = sum((F.col(f"`{n}`") for n in names), F.lit(0))
-    counts = counts.withColumn("batch_ok", total == 0)
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("k"), F.col(f"`{n}`").alias("v")) for n in names])
-    ).alias("cv")
-    long = counts.select(*by, "batch_ok", pairs)
-    return long.select(
-        *by,
-        F.split("cv.k", r"\|")[0].alias("column_name"),
-        F.split("cv.k", r"\|")[1].alias("rule"),
-        F.col("cv.v").cast("bigint").alias("violations"),
-        "batch_ok",
-    )
+    rules = constraint_rules()
+    counts = [
+        F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.count_if(broken).cast("bigint").alias("violations"))
+        for (column, rule), broken in rules.items()
+    ]
+    found = conformed.groupBy(*by).agg(F.array(*counts).alias("_counts"))
+    found = found.withColumn("batch_ok", F.forall("_counts", lambda c: c["violations"] == 0))
+    return found.select(*by, "batch_ok", F.inline("_counts")).select(*by, "column_name", "rule", "violations", "batch_ok")
 
 
-def violation_count() -> F.Column:
+def violation_count(inside: str = "") -> Column:
     """Aggregate: rows breaking at least one of the history's rules."""
-    bad = F.lit(False)
-    for c in NOT_NULL_COLUMNS:
-        bad = bad | F.col(c).isNull()
-    for c in MAX_LENGTH_COLUMNS:
-        bad = bad | F.coalesce(F.length(c) > HISTORY_TEXT_LIMIT, F.lit(False))
-    return F.count_if(bad)
-
+    return F.count_if(reduce(or_, constraint_rules(inside).values()))
 
-def batch_violations(conformed: DataFrame) -> int:
-    """Rows of a whole batch breaking the history's rules (one aggregation)."""
-    return int(conformed.agg(violation_count().alias("n")).first()["n"])
 
+def written_if_valid(stage: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass a stage on to ``write``, and raise :class:`BatchRejected` if any of its rows breaks the history's rules.
 
-def validate_batch(conformed: DataFrame) -> None:
-    """Raise :class:`BatchRejected` if any row breaks the history's rules."""
-    n = batch_violations(conformed)
-    if n:
-        raise BatchRejected(f"{n} constraint violations in batch")
-
+    The rows are checked as they are written, so the batch is read only once.
+    Every load goes through here before it touches the history.
+    """
+    seen = Observation("batch")
+    checked = stage.select("*", F.struct(*conformed_columns(stage)).alias("_row")).observe(seen, violation_count("_row.").alias("violations"))
+    out = write(checked.drop("_row"))
+    if seen.get["violations"]:
+        raise BatchRejected(f"{seen.get['violations']} rows of the batch break the history's rules")
+    return out
 
 
 def conform_raw_bars(raw_bars: DataFrame, keep=()) -> DataFrame:

@@ -21,26 +21,28 @@ def delete_matching(target: DataFrame, stage: DataFrame, key: str = "pk") -> Dat
 
 def upsert(target: DataFrame, stage_conformed: DataFrame, key: str = "pk") -> DataFrame:
     """Staged rows win for their keys; all other history stays."""
-    kept = delete_matching(target, stage_conformed, key).select(*HISTORY_COLUMNS)
-    return kept.unionByName(stage_conformed.select(*HISTORY_COLUMNS))
+    return delete_matching(target, stage_conformed, key).unionByName(stage_conformed.select(*target.columns))
+
+
+def latest_run_rows(run_bars: DataFrame, key: str = "pk") -> DataFrame:
+    """Per key, all rows of the largest ``run_id`` that holds it. Rows with a NULL key are left out.
+
+    One window over ``key``: a key's rows number at most the runs that delivered
+    it, and the bars are shuffled once.
+    """
+    latest = F.max("run_id").over(Window.partitionBy(key))
+    bars = run_bars.where(F.col(key).isNotNull()).withColumn("_latest_run", latest)
+    return bars.where(F.col("run_id") == F.col("_latest_run")).drop("_latest_run")
 
 
 def apply_runs_in_order(history: DataFrame, run_bars: DataFrame, key: str = "pk") -> DataFrame:
     """Result of upserting each run's bars in ascending ``run_id`` order.
 
     Applying runs one after another leaves, for every key any run delivered,
-    exactly the rows of the largest run holding it; other history rows stay.
-    That closed form is one window over ``key`` (a key's rows number at most
-    the runs that delivered it): the bars are shuffled once, and the winners
-    come out partitioned by the key for the anti-join with the history, which
-    is bucketed by it. ``run_bars`` rows with a NULL key are ignored.
+    exactly the rows of the largest run holding it; other history rows stay. So
+    one upsert of these rows does.
     """
-    bars = run_bars.where(F.col(key).isNotNull())
-    latest = F.max("run_id").over(Window.partitionBy(key))
-    winners = bars.withColumn("_latest_run", latest).where(F.col("run_id") == F.col("_latest_run"))
-    keys = winners.select(F.col(key).alias("_k"))
-    kept = history.join(keys, history[key] == F.col("_k"), "left_anti")
-    return kept.select(*HISTORY_COLUMNS).unionByName(winners.select(*HISTORY_COLUMNS))
+    return upsert(history.select(*HISTORY_COLUMNS), latest_run_rows(run_bars, key), key)
 
 
 def upsert_change_counts(target: DataFrame, stage_conformed: DataFrame, key: str = "pk") -> DataFrame:

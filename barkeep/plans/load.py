@@ -4,12 +4,12 @@ The daily load follows the job's order of work, with each hand-off written
 down so a failure can be inspected and a rerun changes nothing:
 
 1. persist the run's responses once (a retried task must not refetch);
-2. screen them, quarantining rejects with a reason;
-3. flatten survivors, derive midpoint and key, write the stage;
-4. validate the whole batch before touching the history;
-5. upsert and commit the complete new history version, then switch to it;
-6. drop the stage after success (it is kept after a failure);
-7. audit the key and store and send the status row, also after a failure.
+2. screen them, quarantining rejects with a reason, and stop if none is left;
+3. flatten survivors, derive midpoint and key, write the stage, checking it
+   against the history's rules on the way;
+4. upsert it as a new history version, then switch readers to that;
+5. drop the stage after success (it is kept after a failure);
+6. audit the key and store and send the status row, also after a failure.
 """
 
 from __future__ import annotations
@@ -23,16 +23,20 @@ from pyspark.sql import functions as F
 
 from barkeep import workspace
 from barkeep.functions.labels import year_of
-from barkeep.operators.bars import conform_raw_bars, conform_to_target, derive_stage, violation_count
+from barkeep.operators.bars import BatchRejected, conform_raw_bars, conform_to_target, derive_stage, violation_count, written_if_valid
 from barkeep.operators.payloads import explode_series, screen_payloads
 from barkeep.operators.quality import audit_uniqueness, run_status
-from barkeep.operators.upsert import apply_runs_in_order, upsert
+from barkeep.operators.upsert import latest_run_rows
 from barkeep.plans.history_table import HistoryTable
 from barkeep.schemas import HISTORY_COLUMNS, STAGE_COLUMNS, STAGE_SCHEMA
 
 log = logging.getLogger(__name__)
 
 
+class NoSurvivor(Exception):
+    """Not one response of a run is usable; no stage was written."""
+
+
 def log_notifier(status: dict) -> None:
     """Default notification: one log line with the run's verdict."""
     log.warning("history load status: %s", status)
@@ -41,7 +45,7 @@ def log_notifier(status: dict) -> None:
 @dataclass
 class LoadResult:
     run_id: object
-    outcome: str  # applied, skipped, rejected, already_applied
+    outcome: str  # applied, skipped, rejected, failed, already_applied
     reason: str | None = None
     status: dict = field(default_factory=dict)
 
@@ -61,6 +65,24 @@ def read_stage(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(STAGE_SCHEMA).parquet(location)
 
 
+def stage_responses(
+    responses: DataFrame, workdir: str, run_id, transform: Callable[[DataFrame], DataFrame] = derive_stage, gate=written_if_valid
+) -> DataFrame:
+    """Turn a run's landed responses into its stage, read back from ``<workdir>/stage/run_id=<run_id>``.
+
+    Responses that cannot be used are listed with a reason under ``quarantine``.
+    Raises :class:`NoSurvivor` before any stage is written if none can be used.
+    """
+    screened = screen_payloads(responses).select("request_id", "run_id", "symbol", "series", "status", "reason", "kept", "entries")
+    # Written once, so that each body is parsed once.
+    screened = _overwrite_parquet(screened, f"{workdir}/screened/run_id={run_id}")
+    _overwrite_parquet(screened.where("not kept").drop("kept", "entries"), f"{workdir}/quarantine/run_id={run_id}")
+    if screened.where("kept").isEmpty():
+        raise NoSurvivor(f"no usable response in run {run_id}")
+    stage = transform(explode_series(screened, keep=("symbol",)))
+    return gate(stage, lambda rows: write_stage(rows, f"{workdir}/stage/run_id={run_id}"))
+
+
 def drop_stage(spark: SparkSession, location: str, made_here: set[str]) -> bool:
     """Remove a stage this process wrote (never one it did not write)."""
     return workspace.remove_own(spark, location, made_here)
@@ -120,29 +142,24 @@ def daily_history_load(
         status = record_status(history, f"{workdir}/status", run_id, "already_applied", None, notify)
         return LoadResult(run_id, "already_applied", None, status)
 
-    batch = payloads.where((F.col("run_id") == F.lit(run_id)) & (F.col("series") == "monthly"))
-    responses = _overwrite_parquet(batch, f"{workdir}/responses/run_id={run_id}")
-    screened = screen_payloads(responses)
-    _overwrite_parquet(
-        screened.where(~F.col("kept")).select("request_id", "run_id", "symbol", "series", "status", "reason"),
-        f"{workdir}/quarantine/run_id={run_id}",
-    )
-    bars = explode_series(screened, keep=("symbol",))
-    stage_path = f"{workdir}/stage/run_id={run_id}"
-    made_here = {stage_path}
-    stage = write_stage(transform(bars), stage_path)
-    conformed = conform_to_target(stage)
-
-    check = conformed.agg(F.count(F.lit(1)).alias("rows"), violation_count().alias("bad")).first()
-    outcome, reason = "applied", None
-    if check["rows"] == 0:
+    outcome, reason = "failed", None
+    try:
+        batch = payloads.where((F.col("run_id") == F.lit(run_id)) & (F.col("series") == "monthly"))
+        responses = _overwrite_parquet(batch, f"{workdir}/responses/run_id={run_id}")
+        stage = stage_responses(responses, workdir, run_id, transform)
+        history.upsert(conform_to_target(stage), note="daily load", runs=[run_id])
+        stage_path = f"{workdir}/stage/run_id={run_id}"
+        drop_stage(spark, stage_path, {stage_path})
+        outcome = "applied"
+    except NoSurvivor:
         outcome, reason = "skipped", "no_survivor"
-    elif check["bad"]:
+    except BatchRejected:
         outcome, reason = "rejected", "constraint_violation"
-    if outcome == "applied":
-        history.commit(upsert(history.read(), conformed), note="daily load", runs=[run_id])
-        drop_stage(spark, stage_path, made_here)
-    status = record_status(history, f"{workdir}/status", run_id, outcome, reason, notify)
+    except Exception as exc:
+        reason = type(exc).__name__
+        raise
+    finally:
+        status = record_status(history, f"{workdir}/status", run_id, outcome, reason, notify)
     return LoadResult(run_id, outcome, reason, status)
 
 
@@ -150,11 +167,23 @@ def stage_merge_load(spark: SparkSession, stage_location: str, history: HistoryT
     """Warehouse half of a load: delete staged keys, insert conformed stage
     rows, commit as one new version, drop the stage."""
     stage = read_stage(spark, stage_location)
-    new = history.commit(upsert(history.read(), conform_to_target(stage)), note="stage merge")
+    new = history.upsert(conform_to_target(stage), note="stage merge")
     drop_stage(spark, stage_location, made_here)
     return new
 
 
+def apply_landed_runs(history: HistoryTable, landing: DataFrame, note: str) -> DataFrame:
+    """Upsert all landed rows given, of one run or many, as one version.
+
+    Each key ends with the rows of the latest of these runs that delivered it.
+    Rows without a key are not applied.
+    """
+    # One value for each run.
+    runs = [r["run_id"] for r in landing.select("run_id").distinct().orderBy("run_id").collect()]
+    bars = conform_raw_bars(landing, keep=("run_id",))
+    return history.upsert(latest_run_rows(bars), note=note, runs=runs)
+
+
 def run_bars(screened: DataFrame) -> DataFrame:
     """Conformed bars of every kept response, tagged with their run."""
     bars = explode_series(screened, keep=("run_id", "symbol"))
@@ -215,7 +244,7 @@ def payload_backfill(spark: SparkSession, payloads: DataFrame, history: HistoryT
     newer = monthly.join(done.where(F.col("run_id") > applied[0]), "run_id", "left_semi")
     delivered = run_bars(screen_payloads(newer)).groupBy("pk").agg(F.max("run_id").alias("_newest")).withColumnRenamed("pk", "_pk")
     good = good.join(delivered, (good["pk"] == F.col("_pk")) & (good["run_id"] < F.col("_newest")), "left_anti")
-    return history.commit(apply_runs_in_order(history.read(), good), note="backfill", runs=applied)
+    return history.upsert(latest_run_rows(good), note="backfill", runs=applied)
 
 
 def read_run_log(spark: SparkSession, workdir: str) -> DataFrame:

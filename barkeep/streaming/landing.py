@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,33 +45,25 @@ def landed_bars(df: DataFrame) -> DataFrame:
 
 
 def fold_runs(current: DataFrame, bars: DataFrame) -> DataFrame:
-    """Upsert a micro-batch of runs into history rows that carry their run.
+    """Rows to upsert into history rows that carry their run, for a micro-batch of runs.
 
     Per key, the batch's largest run wins over history rows of an older (or
     no) run; rows of the same run as the history's are added (a late file);
     rows of an older run than the history's are ignored. The result equals
     applying every run seen so far in run order, whatever the arrival order.
     """
-    bmax = bars.groupBy("pk").agg(F.max("run_id").alias("_bm"))
-    # Only history rows of keys in this batch matter for the decision.
-    hits = current.join(bmax.select(F.col("pk").alias("_bk")), current["pk"] == F.col("_bk"), "left_semi")
-    hmax = hits.groupBy("pk").agg(F.max("run_id").alias("_hm"))
-    decide = bmax.join(hmax, "pk", "left").select(
-        F.col("pk").alias("_k"),
-        "_bm",
-        F.when(F.col("_hm").isNull() | (F.col("_bm") > F.col("_hm")), F.lit("replace"))
-        .when(F.col("_bm") == F.col("_hm"), F.lit("add"))
-        .otherwise(F.lit("ignore"))
-        .alias("_action"),
+    columns = REPLAY_SCHEMA.fieldNames()
+    both = bars.select(*columns, F.lit(True).alias("_new")).unionByName(
+        current.join(bars.select("pk").distinct(), "pk", "left_semi").select(*columns, F.lit(False).alias("_new"))
     )
-    incoming = bars.join(
-        decide.where(F.col("_action") != "ignore"),
-        (bars["pk"] == F.col("_k")) & (bars["run_id"] == F.col("_bm")),
-        "left_semi",
-    )
-    replaced = decide.where(F.col("_action") == "replace").select("_k")
-    kept = current.join(replaced, current["pk"] == replaced["_k"], "left_anti")
-    return kept.unionByName(incoming.select(*REPLAY_SCHEMA.fieldNames()))
+    by_key = Window.partitionBy("pk")
+    arrived = F.max(F.when(F.col("_new"), F.col("run_id"))).over(by_key)
+    stored = F.max(F.when(~F.col("_new"), F.coalesce("run_id", F.lit(-1)))).over(by_key)
+    both = both.withColumn("_arrived", arrived).withColumn("_stored", stored)
+    newest = F.coalesce(F.col("_arrived") >= F.col("_stored"), F.lit(True))
+    # Every history row of a key that a late file adds to is upserted again beside the new ones.
+    stays = ~F.col("_new") & (F.col("_arrived") == F.col("_stored"))
+    return both.where(newest & (stays | (F.col("_new") & (F.col("run_id") == F.col("_arrived"))))).select(*columns)
 
 
 def replay_landing(
@@ -97,13 +89,16 @@ def replay_landing(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Spark keeps this id in the checkpoint, so it survives restarts.
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if any((c.get("stream"), c.get("batch_id")) == (stream, batch_id) for c in target.commits()):
+        batch_name = f"{stream}/{batch_id}"
+        if any(batch_name in c.get("batches", []) for c in target.commits()):
             return
         bars = landed_bars(batch).persist()
         try:
             quarantine(bars.where(F.col("pk").isNull()), batch_id)
             good = bars.where(F.col("pk").isNotNull())
-            target.commit(fold_runs(target.read(), good), note="landing replay", stream=stream, batch_id=batch_id)
+            current = target.read_parts_of(good)
+            runs = [r["run_id"] for r in good.select("run_id").distinct().orderBy("run_id").collect()]  # one value per run
+            target.upsert(fold_runs(current, good), note="landing replay", base=target.read_version, runs=runs, batches=[batch_name])
         finally:
             bars.unpersist()
 

@@ -65,23 +65,33 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file only if it does not exist yet.
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that appears complete or not at all.
 
-    Returns False when the file already exists, which makes the call usable as
-    an atomic claim: of two writers only one succeeds.
+    Returns False when the file already exists, which makes the call usable as a
+    claim: of two writers only one succeeds. The text is written under another
+    name first; the switch is as atomic as the file system's renaming.
     """
-    fs, p = _fs(spark, path)
-    try:
-        out = fs.create(p, False)
-    except Exception as exc:  # FileAlreadyExistsException surfaces as Py4JJavaError
-        if fs.exists(p):
-            return False
-        raise exc
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        return False
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), no_overwrite)
+    except Exception:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            return False
+        raise
     return True
 
 

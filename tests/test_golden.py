@@ -115,7 +115,7 @@ def test_key_and_constraints(spark):
     assert checks[("symbol", "not_null")] == 1
     assert checks[("high", "max_length_256")] == 1
     assert sum(checks.values()) == 2
-    assert bars.batch_violations(conformed) == 2
+    assert conformed.agg(bars.violation_count()).first()[0] == 2
 
 
 def test_upsert_delete_then_insert(spark):

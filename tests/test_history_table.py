@@ -47,7 +47,7 @@ def test_concurrent_commit_loses(spark, workdir):
     t.create_if_absent()
     base = t.read()
     # Another writer claims version 1 after this one read version 0.
-    workspace.create_text(spark, f"{workdir}/h/_commits/{1:09d}.json", json.dumps({"version": 1, "folders": []}))
+    workspace.publish_text(spark, f"{workdir}/h/_commits/{1:09d}.json", json.dumps({"version": 1, "folders": []}))
     with pytest.raises(ConcurrentCommit):
         t.commit(base)
 
