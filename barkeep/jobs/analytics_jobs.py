@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barkeep.jobs.common import table
 from barkeep.operators import analytics as ops
+from barkeep.operators import prices, strategies
+from barkeep.workspace import new_job_dir
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +92,21 @@ def latest_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 def symbol_return_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols grouped by similar monthly return behaviour (k-means on return features)."""
     return ops.symbol_return_clusters(_history(spark, folder))
+
+
+def curated_monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean bar per symbol and month from the history and all landed runs; unusable rows go to a quarantine with a reason."""
+    candidates = prices.price_candidates(_history(spark, folder), table(spark, folder, "bar_landing"))
+    rejected = candidates.where("reason IS NOT NULL").select("run_id", "landed_at", "source.*", "reason")
+    rejected.write.parquet(new_job_dir(spark, "curated_monthly_bars") + "/quarantine")
+    return prices.curated_monthly_bars(candidates)
+
+
+def momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the return of buying the strongest tenth of symbols and selling the weakest, compounded."""
+    return strategies.momentum_backtest(_history(spark, folder))
+
+
+def watchlist_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly return and index level of an equal-weight portfolio of each watchlist's current symbols."""
+    return strategies.watchlist_performance(table(spark, folder, "watchlist"), _history(spark, folder))

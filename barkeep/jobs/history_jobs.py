@@ -56,6 +56,15 @@ def history_version_log(spark: SparkSession, folder: str) -> DataFrame:
     return log
 
 
+def withdraw_run(spark: SparkSession, folder: str, run_id=None) -> DataFrame:
+    """Keys touched by taking one run (default: the latest) out of a history with all landed runs applied."""
+    landing = table(spark, folder, "bar_landing")
+    run_id = load.latest_run(landing) if run_id is None else run_id
+    hist, workdir = adopted_history(spark, folder, "withdraw_run")
+    load.apply_landed_runs(hist, landing, "catch-up")
+    return load.withdraw_run(hist, landing, run_id, workdir)
+
+
 def delete_staged_keys(spark: SparkSession, folder: str, run_id=None) -> DataFrame:
     """History rows left after deleting every key staged by one landed run."""
     hist = read_history(spark, folder)

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from barkeep import workspace
 from barkeep.functions.labels import key_year
-from barkeep.operators.upsert import upsert
+from barkeep.operators.upsert import delete_matching
 from barkeep.schemas import HISTORY_SCHEMA
 
 PART = "part"
@@ -126,6 +126,10 @@ class HistoryTable:
         """Run ids recorded as applied by earlier commits."""
         return {run for c in self.commits() for run in c.get("runs", [])}
 
+    def withdrawn_runs(self) -> set:
+        """Applied runs whose rows were taken out again."""
+        return {run for c in self.commits() for run in c.get("withdrawn", [])}
+
     def _base(self) -> dict:
         """The current version, which the next change builds on."""
         cur = self.current()
@@ -254,31 +258,42 @@ class HistoryTable:
         self._claim([*cur["folders"], self._write(df)], note, rows_kept=sum(map(_rows, cur["folders"])), **extra)
         return self.read()
 
-    def upsert(self, df: DataFrame, note: str = "upsert", base: int | None = None, **extra) -> DataFrame:
+    def upsert(self, df: DataFrame, note: str = "upsert", base: int | None = None, gone: DataFrame | None = None, **extra) -> DataFrame:
         """Replace all rows whose key ``df`` holds by its rows, rewriting only the parts in which that changes a row.
 
-        Where ``df`` was computed from the table itself, ``base`` names the version
-        it was computed from; the change is refused if that is no longer current.
+        Rows whose key ``gone`` holds are removed without a replacement. Where ``df``
+        was computed from the table itself, ``base`` names the version it was computed
+        from; the change is refused if that is no longer current.
         """
         folders = self._base()["folders"]
         if base is not None and base != self.read_version:
             raise ConcurrentCommit(f"{self.location} has moved on from version {base}")
-        staged = self._write(df)
-        rest, changed = [], None
-        if all("parts" in f for f in [*folders, staged]):
-            changed = self._changed_parts(self._scan(folders, set(staged["parts"])), self._scan([staged]))
+        rows = df.select(*self.columns, F.lit(False).alias("_gone"))
+        if gone is not None:
+            rows = rows.unionByName(gone.select(self.key, F.lit(True).alias("_gone")), allowMissingColumns=True)
+        # Written once, as the rows are needed several times.
+        staged = f"{self.location}/data/{uuid.uuid4().hex}"
+        self._made_here.add(staged)
+        rows.write.parquet(staged)
+        staged_rows = self.spark.read.schema(rows.schema).parquet(staged)
+        rest, changed, current = [], None, self._scan(folders)
+        if not self.buckets and all("parts" in f for f in folders):
+            changed = self._changed_parts(self.read_parts_of(staged_rows), staged_rows)
             rest = [{**f, "parts": {p: n for p, n in f["parts"].items() if p not in changed}} for f in folders]
             rest = [f for f in rest if f["parts"]]
+            current = self._scan(folders, changed)
+        new = staged_rows.where("not _gone")
         if changed is None or changed:
-            rest.append(self._write(upsert(self._scan(folders, changed), self._scan([staged], changed), self.key)))
-        self._claim(rest, note, rows_kept=sum(map(_rows, rest)) - _rows(staged), **extra)
-        workspace.remove_own(self.spark, staged["path"], self._made_here)
+            added = new if changed is None else new.where(self.part(F.col(self.key)).isin(changed))
+            rest.append(self._write(delete_matching(current, staged_rows, self.key).unionByName(added.drop("_gone"))))
+        self._claim(rest, note, rows_kept=sum(map(_rows, rest)) - new.count(), **extra)
+        workspace.remove_own(self.spark, staged, self._made_here)
         return self.read()
 
-    def _changed_parts(self, current: DataFrame, incoming: DataFrame) -> set[str]:
-        """Parts in which the rows of ``incoming`` differ from the current ones of the same keys."""
-        replaced = current.join(incoming.select(self.key).distinct(), self.key, "left_semi").select(*self.columns)
-        both = incoming.withColumn("_copies", F.lit(1)).unionByName(replaced.withColumn("_copies", F.lit(-1)))
+    def _changed_parts(self, current: DataFrame, staged_rows: DataFrame) -> set[str]:
+        """Parts in which the staged rows differ from the current ones of the same keys."""
+        replaced = current.join(staged_rows.select(self.key).distinct(), self.key, "left_semi").select(*self.columns, F.lit(-1).alias("_copies"))
+        both = staged_rows.where("not _gone").drop("_gone").withColumn("_copies", F.lit(1)).unionByName(replaced)
         differing = both.groupBy(*self.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0")
         return {r[PART] for r in differing.select(self.part(F.col(self.key)).alias(PART)).distinct().collect()}
 

@@ -18,7 +18,7 @@ import logging
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkeep import workspace
@@ -29,6 +29,7 @@ from barkeep.operators.quality import audit_uniqueness, run_status
 from barkeep.operators.upsert import latest_run_rows
 from barkeep.plans.history_table import HistoryTable
 from barkeep.schemas import HISTORY_COLUMNS, STAGE_COLUMNS, STAGE_SCHEMA
+from barkeep.sources.http import Transport, fetch_and_land
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +84,21 @@ def stage_responses(
     return gate(stage, lambda rows: write_stage(rows, f"{workdir}/stage/run_id={run_id}"))
 
 
+def fetch_stage(requests: DataFrame, transport: Transport, run_id, workdir: str, parallelism: int | None = None, at_once: int = 4) -> DataFrame:
+    """The extract job: ask the service for every requested series and stage the answers' bars.
+
+    ``requests`` has one row per ``symbol`` and ``series``. All answers, failed
+    ones too, are landed under ``<workdir>/responses`` before any is parsed, so
+    nothing is asked for twice. A symbol without a usable answer is listed with
+    its reason under ``<workdir>/quarantine`` and the others go on. Raises
+    :class:`NoSurvivor` if none is left; an earlier stage then stays as it was.
+    Whoever loads the stage checks it (see :func:`written_if_valid`).
+    """
+    workdir = workdir.rstrip("/")
+    responses = fetch_and_land(requests, transport, run_id, f"{workdir}/responses", parallelism, at_once)
+    return stage_responses(responses, workdir, run_id, gate=lambda stage, write: write(stage))
+
+
 def drop_stage(spark: SparkSession, location: str, made_here: set[str]) -> bool:
     """Remove a stage this process wrote (never one it did not write)."""
     return workspace.remove_own(spark, location, made_here)
@@ -184,6 +200,34 @@ def apply_landed_runs(history: HistoryTable, landing: DataFrame, note: str) -> D
     return history.upsert(latest_run_rows(bars), note=note, runs=runs)
 
 
+def withdraw_run(history: HistoryTable, landing: DataFrame, run_id, workdir: str) -> DataFrame:
+    """Take a faulty run out of the history, as if it had never landed, and report every key that this touches.
+
+    A key whose rows came from the run gets those of the latest other run that
+    delivered it, or else the rows that the table began with, or none. That is
+    one new version, which rewrites only the years of these keys. The run stays on
+    record as applied, so no later load brings it back, and its rows are kept under
+    ``<workdir>/quarantine``. Withdrawing a run again changes nothing.
+
+    Columns: ``pk``, ``rows_before``, ``rows_after`` and ``restored_run``.
+    """
+    workdir = workdir.rstrip("/")
+    counting = landing.where(~F.col("run_id").isin(history.withdrawn_runs()))
+    by_key = Window.partitionBy("pk")
+    bars = conform_raw_bars(counting, keep=("run_id",)).where("pk IS NOT NULL").withColumn("_latest", F.max("run_id").over(by_key))
+    bars = bars.where(F.col("_latest") == run_id).withColumn("_other", F.max(F.when(F.col("run_id") != run_id, F.col("run_id"))).over(by_key))
+    bars = _overwrite_parquet(bars.drop("_latest"), f"{workdir}/touched")
+    _overwrite_parquet(bars.where(F.col("run_id") == run_id).drop("_other"), f"{workdir}/quarantine")
+    restored = bars.where(F.col("run_id") == F.col("_other"))
+    original = history.read(version=0).join(bars.where("_other IS NULL").select("pk").distinct(), "pk", "left_semi")
+    rows = restored.select(*HISTORY_COLUMNS, "run_id").unionByName(original, allowMissingColumns=True)
+    if run_id not in history.withdrawn_runs():
+        history.upsert(rows, note=f"withdraw run {run_id}", gone=bars.select("pk").distinct(), withdrawn=[run_id])
+    after = rows.groupBy("pk").agg(F.count(F.lit(1)).alias("rows_after"), F.max("run_id").alias("restored_run"))
+    before = bars.where(F.col("run_id") == run_id).groupBy("pk").agg(F.count(F.lit(1)).alias("rows_before"))
+    return before.join(after, "pk", "left").select("pk", "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after"), "restored_run")
+
+
 def run_bars(screened: DataFrame) -> DataFrame:
     """Conformed bars of every kept response, tagged with their run."""
     bars = explode_series(screened, keep=("run_id", "symbol"))
@@ -241,7 +285,8 @@ def payload_backfill(spark: SparkSession, payloads: DataFrame, history: HistoryT
     if not applied:
         return history.read()
     good = bars.join(valid, "run_id", "left_semi")
-    newer = monthly.join(done.where(F.col("run_id") > applied[0]), "run_id", "left_semi")
+    counting = done.where((F.col("run_id") > applied[0]) & ~F.col("run_id").isin(history.withdrawn_runs()))
+    newer = monthly.join(counting, "run_id", "left_semi")
     delivered = run_bars(screen_payloads(newer)).groupBy("pk").agg(F.max("run_id").alias("_newest")).withColumnRenamed("pk", "_pk")
     good = good.join(delivered, (good["pk"] == F.col("_pk")) & (good["run_id"] < F.col("_newest")), "left_anti")
     return history.upsert(latest_run_rows(good), note="backfill", runs=applied)

@@ -2,8 +2,9 @@
 
 Requests are rows of a DataFrame; ``mapInPandas`` runs them in tasks, so the
 work spreads over the cluster and no response passes through the driver.
-The number of partitions caps how many requests run at once, which is how a
-caller respects the service's rate limit. A transport is any callable taking
+A caller respects the service's rate limit by two numbers: how many tasks the
+requests are dealt to, and how many of them each task has open at once; their
+product is the most that the service ever sees. A transport is any callable taking
 the request row (a dict) and returning ``(status, body, error)``; the default
 one does an HTTP GET with a timeout. A failure becomes a row with ``error``
 set, never an exception, and the service key never appears in the output.
@@ -18,6 +19,7 @@ import datetime as _dt
 import urllib.error
 import urllib.parse
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -54,37 +56,29 @@ def http_transport(base_url: str, api_key: str | None = None, timeout: float = 3
     return fetch
 
 
-def fetch_payloads(requests: DataFrame, transport: Transport, run_id: int, parallelism: int | None = None) -> DataFrame:
+def fetch_payloads(requests: DataFrame, transport: Transport, run_id: int, parallelism: int | None = None, at_once: int = 4) -> DataFrame:
     """One response row per request row (``symbol``, ``series``, extras).
 
-    ``request_id`` is a hash of run, symbol and series, so a retried task
-    produces the same ids.
+    Requests are dealt evenly to ``parallelism`` tasks (default: one per core of
+    the cluster), and each task has up to ``at_once`` of them open, as most of
+    the time is spent waiting for the service. ``request_id`` is a hash of run,
+    symbol and series, so a retried task produces the same ids.
     """
     cols = requests.columns
-    if parallelism:
-        requests = requests.repartition(parallelism)
+    requests = requests.repartition(parallelism or requests.sparkSession.sparkContext.defaultParallelism)
+
+    def answer(request: dict) -> dict:
+        started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        status, body, error = transport(request)
+        return {"symbol": request["symbol"], "series": request["series"], "requested_at": started, "status": status, "body": body, "error": error}
 
     def run_batches(batches):
         import pandas as pd
 
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-                status, body, error = transport(rec)
-                out.append(
-                    {
-                        "symbol": rec["symbol"],
-                        "series": rec["series"],
-                        "requested_at": started,
-                        "status": status,
-                        "body": body,
-                        "error": error,
-                    }
-                )
-            yield pd.DataFrame(
-                out, columns=["symbol", "series", "requested_at", "status", "body", "error"]
-            ).astype({"status": "Int32"})
+        with ThreadPoolExecutor(at_once) as pool:
+            for pdf in batches:
+                out = list(pool.map(answer, pdf.to_dict("records")))
+                yield pd.DataFrame(out, columns=["symbol", "series", "requested_at", "status", "body", "error"]).astype({"status": "Int32"})
 
     schema = "symbol string, series string, requested_at timestamp_ntz, status int, body string, error string"
     fetched = requests.select(*cols).mapInPandas(run_batches, schema)
@@ -101,7 +95,7 @@ def fetch_payloads(requests: DataFrame, transport: Transport, run_id: int, paral
 
 
 def fetch_and_land(
-    requests: DataFrame, transport: Transport, run_id: int, location: str, parallelism: int | None = None
+    requests: DataFrame, transport: Transport, run_id: int, location: str, parallelism: int | None = None, at_once: int = 4
 ) -> DataFrame:
     """Fetch once and land the responses at ``location`` (one folder per run).
 
@@ -109,5 +103,5 @@ def fetch_and_land(
     tasks never call the service again.
     """
     target = f"{location.rstrip('/')}/run_id={run_id}"
-    fetch_payloads(requests, transport, run_id, parallelism).write.mode("overwrite").parquet(target)
+    fetch_payloads(requests, transport, run_id, parallelism, at_once).write.mode("overwrite").parquet(target)
     return requests.sparkSession.read.schema(PAYLOAD_SCHEMA).parquet(target)

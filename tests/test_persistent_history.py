@@ -124,3 +124,25 @@ def test_load_that_fails_leaves_a_status_row(spark, table, workdir):
     assert [(s["outcome"], s["reason"], s["status"]) for s in sent] == [("failed", "ZeroDivisionError", "ok")]
     assert spark.read.parquet(f"{workdir}/run/status").count() == 1
     assert 7 not in table.applied_runs()
+
+
+def test_withdrawn_run_leaves_no_trace_and_does_not_come_back(spark, data_dir, workdir):
+    folder = str(data_dir / "sf0.001")
+    landing = spark.read.parquet(f"{folder}/bar_landing.parquet")
+    runs = sorted(r.run_id for r in landing.select("run_id").distinct().collect())
+    faulty = runs[-2]
+    histories = []
+    for name, landed in (("with", landing), ("without", landing.where(F.col("run_id") != faulty))):
+        t = HistoryTable(spark, f"{workdir}/{name}", name=None)
+        t.adopt(f"{folder}/bar_history.parquet")
+        load.apply_landed_runs(t, landed, "all runs")
+        histories.append(t)
+    t, without = histories
+    report = load.withdraw_run(t, landing, faulty, f"{workdir}/first").collect()
+    expected = sorted(map(str, without.read().collect()))
+    assert sorted(map(str, t.read().collect())) == expected
+    assert report and spark.read.parquet(f"{workdir}/first/quarantine").count() == sum(r.rows_before for r in report)
+    version = t.current()["version"]
+    assert load.withdraw_run(t, landing, faulty, f"{workdir}/again").count() == 0
+    assert t.current()["version"] == version and sorted(map(str, t.read().collect())) == expected
+    assert faulty in t.applied_runs()
