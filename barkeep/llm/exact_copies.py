@@ -67,6 +67,12 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns as they were."""
-    kept = exact_copies(docs, id_column, text_column).where("kept").select(F.col(id_column).alias("kept_id"))
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["kept_id"]), "left_semi")
+    """``docs`` with one row of each group of equal texts, all columns as they were.
+
+    Rows are told apart by their place in the table, as their ids may repeat, so
+    ``docs`` has to be a stored table, which gives its rows in the same order twice.
+    """
+    place = F.struct(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("place"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), place.alias("place"), F.col(text_column).alias("text"))
+    kept = exact_copies(rows, "place", "text").where("kept").select(F.col("place").alias("kept_place"))
+    return rows.join(kept, F.col("place") == F.col("kept_place"), "left_semi").select("row.*")

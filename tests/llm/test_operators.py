@@ -65,8 +65,9 @@ def test_exact_copies(docs, texts):
     for digest in ({}, {"digest": lambda text: F.lit("same")}):  # a useless digest leaves the decision to the texts
         found = exact_copies(docs, **digest).collect()
         assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == expected
-    kept = drop_exact_copies(docs)
-    assert kept.columns == docs.columns and kept.count() == len(groups)
+    for repeated in (docs, docs.union(docs)):
+        kept = drop_exact_copies(repeated)
+        assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
 def test_near_copies(docs, texts):
@@ -93,14 +94,15 @@ def test_near_copy_stage_takes_four_fifths(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()} == {0, 2}
 
 
-def test_components(spark):
+@pytest.mark.parametrize("task_links", [500_000, 50])
+def test_components(spark, task_links):
     draw = random.Random(1)
     links = [(draw.randrange(300), draw.randrange(300)) for _ in range(200)] + [(400 + i, 401 + i) for i in range(60)]
     root = {n: n for link in links for n in link}
     for a, b in links:
         low, high = sorted((root[a], root[b]))
         root = {i: low if r == high else r for i, r in root.items()}
-    found = components(spark.createDataFrame(links, "a long, b long"))
+    found = components(spark.createDataFrame(links, "a long, b long"), task_links)
     assert {r.node: r.component for r in found.collect()} == {n: r for n, r in root.items() if n != r}
 
 
@@ -290,3 +292,14 @@ def test_empty_table(docs, operator):
 def test_digest_of_nothing_removed(spark, data_dir):
     rows = jobs.repeated_passages(spark, str(data_dir / "odd")).where("n_bytes = 0").collect()
     assert rows and {r.kept_sha256 for r in rows} == {hashlib.sha256(b"").hexdigest()}
+
+
+def test_all_stages_on_odd_and_repeated_rows(spark, docs, texts, tmp_path):
+    columns = ["doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars")]
+    docs.union(docs).select(*columns).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, texts[0]), (2, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = [r.doc_id for r in mixed]
+    assert ids and len(ids) == len(set(ids))
+    kept = ["".join((texts[i] or "").split()) for i in ids]
+    assert len(kept) == len(set(kept)) and texts.index(None) not in ids and 0 not in ids
