@@ -2,20 +2,21 @@
 
 Markup is stripped so that every block element gives one line, without what the
 page itself says is something else: menus, forms, adverts and the like. A label
-that covers most of the page's text is not believed. If the
-page marks its article, all lines in it are the main text. Otherwise a line
-weighs as much as its text that is not links. The weights are summed over a few
-lines at a time. Where the sums surge the main text begins, where they dive to
-nothing it ends, and the lines between that have weight are kept whatever their
-own length.
+that covers most of the page's text is not believed. A line weighs as much as its
+text that is not links; where the page marks its article, lines outside weigh
+nothing and those inside count in full. The weights are summed over a few lines at
+a time. Where the sums surge the main text begins, where they dive to nothing it
+ends, and the lines between that have weight are kept whatever their own length.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import cache, partial
 from html import unescape
 from itertools import takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,8 @@ MODIFIERS = {"has", "with", "without", "no"}
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.DOTALL)
+#: A quotation mark only opens a value right after the equals sign.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)", re.DOTALL)
 _LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -71,21 +73,44 @@ def _labelled(name: str, attributes: str) -> bool:
     return False
 
 
-def lines_of(html: str) -> list[tuple[str, int, bool]]:
-    """Each block's text, how much of it is not links, and whether it lies in the page's article."""
-    lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
+class Line(NamedTuple):
+    """A block's text, how much of it is not links, whether it is a heading or in the page's article, and the labelled blocks around it."""
+
+    text: str
+    own: int
+    heading: bool
+    article: bool
+    inside: tuple[int, ...]
+
+
+def _closed(html: str, name: str) -> set[int]:
+    """Where the elements of one name begin that are closed later on."""
+    begun, closed = [], set()
+    for tag in re.finditer(rf"<(/?){re.escape(name)}(?=[\s/>])", html, re.IGNORECASE):
+        if not tag[1]:
+            begun.append(tag.start())
+        elif begun:
+            closed.add(begun.pop())
+    return closed
+
+
+def lines_of(html: str) -> list[Line]:
+    """The page's blocks in order, without those that are something else than text."""
+    lines: list[Line] = []
     pieces: list[str] = []
     linked = articles = 0
     in_link = False
-    skipped, depth = "", 0  # the element that is being left out, and how many of its kind are open
-    labelled: list[list] = []  # open blocks with a label: their number, name, and how many of that name are open in them
+    skipped, depth, begun = "", 0, 0  # the element that is being left out, how many of its kind are open, and where it began
+    labelled: list[list] = []  # open blocks with a label: their number, name, how many of that name are open in them, and where they began
     blocks = 0
+    heading = False
+    closed = cache(partial(_closed, html))
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), articles > 0, tuple(number for number, _, _ in labelled)))
+            lines.append(Line(text, max(0, len(text) - linked), heading, articles > 0, tuple(block[0] for block in labelled)))
         pieces.clear()
         linked = 0
 
@@ -106,10 +131,12 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if (skipped or labelled) and name in ("article", "main") and not closing and not _labelled(name, attributes):
+        if (skipped or labelled) and name in ("article", "main") and not closing:
             end_line()
-            skipped, depth = "", 0  # an element that was never closed does not hide the article
-            labelled.clear()
+            # An element that is never closed does not hide the article.
+            if skipped and begun not in closed(skipped):
+                skipped = ""
+            labelled = [block for block in labelled if block[3] in closed(block[1])]
         if skipped:
             depth += (name == skipped) * (-1 if closing else 1)
             if depth <= 0:
@@ -117,6 +144,7 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             continue
         if name in BLOCKS:
             end_line()
+            heading = name in HEADINGS and not closing
         elif name == "br":
             pieces.append(" ")
         for i, block in enumerate(labelled):
@@ -128,33 +156,34 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             in_link = not closing
         if name in ("article", "main"):
             articles = max(0, articles + (-1 if closing else 1))
-        elif not closing and name not in VOID | {"html", "body"}:
+        if not closing and name not in VOID | {"html", "body"}:
             label = bool(attributes) and _labelled(name, attributes)
             if name in ASIDE or (name == "header" and not articles) or (label and name not in BLOCKS):
-                skipped, depth = name, 1
+                skipped, depth, begun = name, 1, match.start()
             elif label:
                 blocks += 1
-                labelled.append([blocks, name, 1])
+                labelled.append([blocks, name, 1, match.start()])
     end_line()
     held = Counter()
-    for _, own, _, inside in lines:
-        held.update(dict.fromkeys(inside, own))
-    most = sum(own for _, own, _, _ in lines) / 2
-    return [(text, own, article) for text, own, article, inside in lines if all(held[number] > most for number in inside)]
+    for line in lines:
+        held.update(dict.fromkeys(line.inside, line.own))
+    most = sum(line.own for line in lines) / 2
+    return [line for line in lines if all(held[number] > most for number in line.inside)]
 
 
 def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The lines of a page's article, or else those between surge and dive, joined by line breaks."""
+    """The lines of a page between surge and dive, joined by line breaks.
+
+    A heading that is a link has no weight, but stays with the text below it.
+    """
     lines = lines_of(html)
-    article = [text for text, _, inside in lines if inside]
-    if article:
-        return "\n".join(article)
-    weights = np.array([own for _, own, _ in lines])
+    marked = any(line.article and line.own for line in lines)
+    weights = np.array([len(line.text) * line.article if marked else line.own for line in lines])
     if not weights.any():
         return ""
     sums = np.convolve(weights, np.ones(window, np.int64))[window - 1 :]  # of each line and those after it
     high = sums >= min(surge, sums.max() / 4)
-    kept, start = [], 0
+    kept, start = set(), 0
     while start < len(lines):
         if weights[start] == 0:
             start += 1
@@ -163,9 +192,11 @@ def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
         while end < len(lines) and sums[end] > 0:
             end += 1
         if high[start:end].any():
-            kept += [i for i in range(start, end) if weights[i]]
+            kept.update(i for i in range(start, end) if weights[i])
         start = end
-    return "\n".join(lines[i][0] for i in kept)
+    if not marked:
+        kept.update([i for i, line in enumerate(lines) if line.heading and i + 1 in kept])
+    return "\n".join(lines[i].text for i in sorted(kept))
 
 
 def extract_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_column: str = "html") -> DataFrame:

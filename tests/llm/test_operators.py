@@ -249,6 +249,31 @@ def test_mix(docs, spark):
         assert abs(r.taken / r.target - 1) < 0.02
 
 
+LONG = ("Some text. " * 20).strip()
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    "other",
+    [
+        "<article class='comment'><p>First!</p></article>",
+        "<div id='comments'><article><p>First!</p></article></div>",
+        "<div class='related'><article><h2>Story</h2><p>More of it.</p></article></div>",
+        "<aside><article><p>More of it.</p></article></aside>",
+        "<section class='comments'><div><article><p>First!</p></article></div><p>Second!</p></section>",
+    ],
+)
+def test_page_text_without_comments_and_related_stories(tag, other):
+    body = f"<{tag}><h1><a href='/'>Title</a></h1><p title=it's>{LONG}</p><p>End.</p></{tag}>"
+    for page in (body + other, other + body, body.replace("<p>End", other + "<p>End")):
+        assert main_text(page) == f"Title\n{LONG}\nEnd."
+
+
+def test_unclosed_elements_do_not_hide_the_article():
+    for start in ("<nav><a href='/'>Home</a>", "<div class='menu'><a href='/'>Home</a>", "<aside>"):
+        assert main_text(f"{start}<article><p>{LONG}</p></article><nav>Menu</nav>") == LONG
+
+
 def test_page_text():
     page = """<html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body><header>Site</header>
     <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy now, a long and tempting offer that you must not miss today.</div>
