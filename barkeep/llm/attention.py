@@ -6,9 +6,12 @@ of distributions over all subwords into the prediction of the next one. So the
 probabilities of all subwords always add up to one, and the cost of a
 prediction does not depend on the size of the vocabulary.
 
+A word is spelled by its subwords and ends where the next one begins a word or
+ends the text, so longer words do not add to the probability of shorter ones.
 Words that the corpus has counted can also be recalled as a whole: the model
-predicts how a word begins, and the counts tell how words that begin like this
-go on. A word's probability is a fixed blend of recalling and spelling it.
+predicts how a word begins, and the counts tell how words that begin like this go
+on. A word's probability is a fixed blend of recalling and spelling it, and the
+probabilities of all words that can follow a context add up to one at the most.
 
 Long texts are cut into windows that overlap. Every subword is scored once, by
 the first window that holds it, so all but the first few have a context of at
@@ -51,11 +54,14 @@ class AttentionModel:
     bias: np.ndarray
     distance: np.ndarray
     mixtures: np.ndarray = field(repr=False)
-    usual: np.ndarray | None = None  # how the distributions are mixed on average where words begin
+    begins: np.ndarray = field(repr=False)  # whether a subword begins a word or ends a text
+    usual: np.ndarray | None = None  # logarithm of the share of recalled words that begin with each subword
+    recalled: np.ndarray | None = None  # hashes of the words whose beginning the model tells, in order
     recall: float = 0.5  # part of each word's probability that comes from counts
 
     @classmethod
-    def new(cls, vocabulary: int, width: int = 16, parts: int = 32, window: int = WINDOW, seed: int = 0) -> AttentionModel:
+    def new(cls, begins: np.ndarray, width: int = 16, parts: int = 32, window: int = WINDOW, seed: int = 0) -> AttentionModel:
+        vocabulary = len(begins)
         draw = np.random.default_rng(seed)
 
         def weights(*shape: int) -> np.ndarray:
@@ -64,7 +70,7 @@ class AttentionModel:
         mixtures = draw.uniform(0.5, 1.5, (vocabulary, parts)).astype(np.float32) / vocabulary
         embeddings = draw.normal(0, 1, (vocabulary, width)).astype(np.float32)
         bias, distance = np.zeros(parts, np.float32), np.zeros(window, np.float32)
-        return cls(embeddings, *(weights(width, width) for _ in range(3)), weights(width, parts), weights(width, parts), bias, distance, mixtures)
+        return cls(embeddings, *(weights(width, width) for _ in range(3)), weights(width, parts), weights(width, parts), bias, distance, mixtures, begins)
 
     def weights(self) -> dict[str, np.ndarray]:
         return {name: getattr(self, name) for name in ("embeddings", "query", "key", "value", "direct", "gathered", "bias", "distance")}
@@ -104,21 +110,28 @@ class AttentionModel:
             yield places[scored], mix[scored]
 
     def word_scores(self, ids: np.ndarray, firsts: np.ndarray, words: np.ndarray, end: int, batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
-        """For each word of texts in a row, logarithms of the probability of its subwords, and of how much likelier than usual it begins here.
+        """For each word of texts in a row, logarithms of the probability of spelling it, and of how much likelier than usual it begins here.
 
-        ``ids`` are subwords, ``firsts`` has the first one of each text and
-        ``words`` that of each word. The subword before a text is ``end``.
+        ``ids`` are subwords, ``firsts`` has the first one of each text and, as one
+        more entry, their number; ``words`` has the first one of each word. The
+        subword before a text is ``end``, and the last word of each text is its end.
         """
-        spelled = np.zeros(len(ids), np.float32)
-        for places, mix in self._batches(ids, firsts, end, batch):
-            spelled[places] = self._spread(np.einsum("nk,nk->n", mix, self.mixtures[ids[places]]))
         if not len(words):
             return np.zeros(0), np.zeros(0)
-        usual = self._spread(self.mixtures @ self.usual) if self.usual is not None else np.zeros(len(self.mixtures), np.float32)
-        return np.add.reduceat(spelled, words, dtype=np.float64), (spelled[words] - usual[ids[words]]).astype(np.float64)
-
-    def _spread(self, likely: np.ndarray) -> np.ndarray:
-        return np.log((1 - EVEN) * likely + EVEN / len(self.mixtures))
+        likely, opening = np.zeros(len(ids), np.float32), np.zeros(len(ids), np.float32)
+        begun = self.mixtures[self.begins].sum(axis=0)
+        for places, mix in self._batches(ids, firsts, end, batch):
+            likely[places] = self._spread(np.einsum("nk,nk->n", mix, self.mixtures[ids[places]]))
+            opening[places] = self._spread(mix @ begun, self.begins.sum())
+        # A word is known to begin here, and costs what it takes for another one to begin after it; nothing follows the end.
+        opening = opening[words].astype(np.float64)
+        after = np.append(opening[1:], 0)
+        after[np.searchsorted(words, firsts[1:]) - 1] = 0
+        usual = self.usual[ids[words]] if self.usual is not None else 0
+        return np.add.reduceat(likely, words, dtype=np.float64) - opening + after, likely[words] - opening - usual
+
+    def _spread(self, likely: np.ndarray, subwords: int = 1) -> np.ndarray:
+        return np.log((1 - EVEN) * likely + EVEN * subwords / len(self.mixtures))
 
     def blend(self, shares: np.ndarray, spelled: np.ndarray, favoured: np.ndarray) -> np.ndarray:
         """Logarithm of each word's probability, given its share of the corpus."""
@@ -127,23 +140,22 @@ class AttentionModel:
 
     def fit_recall(self, ids: np.ndarray, firsts: np.ndarray, words: np.ndarray, shares: np.ndarray, end: int) -> None:
         """Find the blend under which some texts are most likely, given their words' shares of the corpus."""
-        begins = np.zeros(len(ids), bool)
-        begins[words] = True
-        self.usual = sum(mix[begins[places]].sum(axis=0) for places, mix in self._batches(ids, firsts, end, 256)) / len(words)
         spelled, favoured = self.word_scores(ids, firsts, words, end)
         for _ in range(10):
             from_spelling = np.exp(np.log1p(-self.recall) + spelled - self.blend(shares, spelled, favoured))
             self.recall = float(np.clip(1 - from_spelling.mean(), 0.01, 0.99))
 
 
-def train(texts: list[np.ndarray], vocabulary: int, end: int, steps: int = 600, batch: int = 128, rate: float = 0.03, seed: int = 0) -> AttentionModel:
+def train(texts: list[np.ndarray], begins: np.ndarray, end: int, steps: int = 600, batch: int = 128, rate: float = 0.03, seed: int = 0) -> AttentionModel:
     """Fit a model to texts of subword ids, each with ``end`` as its last one.
 
     The weights follow the gradient (Adam). The distributions are set from how
     much each of them had to do with each subword lately, as in expectation
-    maximisation. The same texts and seed give the same model.
+    maximisation. ``begins`` says which subwords begin a word or end a text. The
+    same texts and seed give the same model.
     """
-    model = AttentionModel.new(vocabulary, seed=seed)
+    vocabulary = len(begins)
+    model = AttentionModel.new(begins, seed=seed)
     if not texts:
         return model
     draw = np.random.default_rng(seed)
