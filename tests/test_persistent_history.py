@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barkeep import workspace
+from barkeep.jobs import history_jobs
 from barkeep.operators.upsert import upsert
 from barkeep.plans import load
 from barkeep.plans.history_table import ConcurrentCommit, HistoryTable
@@ -146,3 +147,20 @@ def test_withdrawn_run_leaves_no_trace_and_does_not_come_back(spark, data_dir, w
     assert load.withdraw_run(t, landing, faulty, f"{workdir}/again").count() == 0
     assert t.current()["version"] == version and sorted(map(str, t.read().collect())) == expected
     assert faulty in t.applied_runs()
+
+
+def test_jobs_share_the_history_that_the_session_names(spark, data_dir, workdir):
+    folder, name = str(data_dir / "sf0.001"), f"history_{uuid.uuid4().hex[:8]}"
+    runs = sorted(r.run_id for r in spark.read.parquet(f"{folder}/bar_landing.parquet").select("run_id").distinct().collect())
+    settings = {"spark.barkeep.history.location": f"{workdir}/shared", "spark.barkeep.history.name": name}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        history_jobs.upsert_history(spark, folder, runs[0])
+        last = history_jobs.upsert_history(spark, folder, runs[-1])
+        assert HistoryTable.named(spark, name).current()["version"] == 2
+        assert closes(spark.table(name)) == closes(last)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
