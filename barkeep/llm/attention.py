@@ -30,6 +30,9 @@ WINDOW, OVERLAP = 32, 8
 #: Part of every prediction that is spread evenly over all subwords, so that none is impossible.
 EVEN = 1e-4
 
+#: Subwords that each distribution's earlier state counts for when it is set anew.
+PRIOR = 100
+
 
 def windows(firsts: np.ndarray, window: int = WINDOW, overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last position (exclusive) of every window over texts in a row, and how many of its positions are scored before."""
@@ -56,7 +59,6 @@ class AttentionModel:
     mixtures: np.ndarray = field(repr=False)
     begins: np.ndarray = field(repr=False)  # whether a subword begins a word or ends a text
     usual: np.ndarray | None = None  # logarithm of the share of recalled words that begin with each subword
-    recalled: np.ndarray | None = None  # hashes of the words whose beginning the model tells, in order
     recall: float = 0.5  # part of each word's probability that comes from counts
 
     @classmethod
@@ -130,6 +132,23 @@ class AttentionModel:
         usual = self.usual[ids[words]] if self.usual is not None else 0
         return np.add.reduceat(likely, words, dtype=np.float64) - opening + after, likely[words] - opening - usual
 
+    def involved(self, ids: np.ndarray, firsts: np.ndarray, end: int, batch: int = 256) -> np.ndarray:
+        """How often each distribution is expected to have given each subword of texts in a row."""
+        total = np.zeros(self.mixtures.shape)
+        for places, mix in self._batches(ids, firsts, end, batch):
+            parted = mix * self.mixtures[ids[places]] + EVEN / self.mixtures.size
+            parted /= parted.sum(axis=1, keepdims=True)
+            order = np.argsort(ids[places], kind="stable")
+            given = ids[places][order]
+            first = np.flatnonzero(np.append(True, given[1:] != given[:-1])[: len(given)])
+            total[given[first]] += np.add.reduceat(parted[order], first)
+        return total
+
+    def refit(self, involved: np.ndarray) -> None:
+        """Set the distributions from what they are expected to have given, and a little from what they were."""
+        shares = involved + PRIOR * self.mixtures
+        self.mixtures = (shares / shares.sum(axis=0)).astype(np.float32)
+
     def _spread(self, likely: np.ndarray, subwords: int = 1) -> np.ndarray:
         return np.log((1 - EVEN) * likely + EVEN * subwords / len(self.mixtures))
 
