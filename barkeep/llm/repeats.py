@@ -25,7 +25,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.llm.rows import map_texts
@@ -39,8 +39,11 @@ ANCHOR = 96
 #: Bytes of a trigger, and one in how many positions is one.
 TRIGGER, TRIGGER_EVERY = 8, 32
 
-#: Surroundings compared in one task and the most of one anchor, and bytes of them sorted at a time.
-TASK_PIECES = 8000
+#: The most surroundings of one anchor that are compared at once. Anchors with fewer share a group of about the second number.
+ANCHOR_PIECES = 8000
+GROUP_PIECES = 1500
+
+#: Bytes of surroundings sorted at a time.
 SORT_BYTES = 1_000_000
 
 REMAINS = "n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
@@ -244,14 +247,14 @@ def long_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     for width in (max(1, (length - anchor) // 5), 1, None):
         # One occurrence of each piece stands for all; all values of ``first`` are from the same row.
         kinds = pieces.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("times"), *[F.first(c).alias(c) for c in ("doc", "start", "strings", "ahead", "once")])
-        kinds = kinds.withColumn("surroundings", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+        kinds = kinds.join(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("surroundings")), "anchor")
         kinds = written(kinds.where("times > 1 or surroundings > 1"), "kinds")
         spans.append(pieces.where("once").join(kinds.where("times > 1").select("anchor", "piece"), ["anchor", "piece"]).select("doc", "start", "strings"))
 
         unlike = kinds.where("surroundings > 1").withColumn("once", F.expr("once and times = 1"))
-        crowded = F.col("surroundings") > TASK_PIECES
+        crowded = F.col("surroundings") > ANCHOR_PIECES
         few, many = unlike.agg(F.count_if(~crowded), F.count_if(crowded)).first()
-        bucket = F.pmod(F.xxhash64("anchor"), F.lit(max(1, ceil(few / TASK_PIECES)))).alias("bucket")
+        bucket = F.pmod(F.xxhash64("anchor"), F.lit(max(1, ceil(few / GROUP_PIECES)))).alias("bucket")
         compared = _surroundings(texts, unlike.where(~crowded), length).groupBy(bucket)
         spans.append(compared.applyInArrow(_compare(length), "doc long, start int, strings int"))
         if not many or not width:

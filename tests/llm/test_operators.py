@@ -133,7 +133,8 @@ def test_common_passage_in_many_surroundings(spark, monkeypatch):
 
         return checked
 
-    monkeypatch.setattr(repeats, "TASK_PIECES", 20)
+    monkeypatch.setattr(repeats, "ANCHOR_PIECES", 20)
+    monkeypatch.setattr(repeats, "GROUP_PIECES", 20)
     monkeypatch.setattr(repeats, "_compare", compare)
     short, long = letters(250), letters(390)
     rows = [letters(500) + (short, long)[i % 2] + letters(500) for i in range(400)]
