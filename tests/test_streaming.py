@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barkeep.jobs import history_jobs
+from barkeep.jobs import history_jobs, stream_jobs
 from barkeep.plans.history_table import HistoryTable
 from barkeep.streaming import landing
 from barkeep.sql import reference_sql
@@ -143,6 +143,19 @@ def test_payload_screening_restart_neither_loses_nor_repeats(spark, sf, tmp_path
     assert rejects.count() == payload_jobs.screen_payloads(spark, sf).where("NOT kept").count()
 
 
+@pytest.mark.parametrize("job", ["stream_landing_dedup", "landing_replay_refresh"])
+def test_table_kept_as_a_folder_of_files_is_read(spark, sf, tmp_path, job):
+    for name in ("bar_landing", "api_payloads", "bar_history"):
+        table = pq.read_table(f"{sf}/{name}.parquet")
+        (tmp_path / f"{name}.parquet").mkdir()
+        half = len(table) // 2
+        pq.write_table(table[:half], tmp_path / f"{name}.parquet" / "part-0.parquet")
+        pq.write_table(table[half:], tmp_path / f"{name}.parquet" / "part-1.parquet")
+    run_job = getattr(stream_jobs, job)
+    parts, whole = run_job(spark, str(tmp_path)).collect(), run_job(spark, sf).collect()
+    assert parts and sorted(map(str, parts)) == sorted(map(str, whole))
+
+
 def test_changelog_compaction_keeps_the_view(spark, sf, tmp_path, workdir):
     from barkeep.streaming.common import _snapshots, compact_changelog
 
