@@ -143,7 +143,15 @@ def test_payload_screening_restart_neither_loses_nor_repeats(spark, sf, tmp_path
     assert rejects.count() == payload_jobs.screen_payloads(spark, sf).where("NOT kept").count()
 
 
-@pytest.mark.parametrize("job", ["stream_landing_dedup", "landing_replay_refresh", "stream_latest_bar_state"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_landing_dedup",
+        "landing_replay_refresh",
+        "stream_latest_bar_state",
+        "stream_payload_screening",
+    ],
+)
 def test_table_kept_as_a_folder_of_files_is_read(spark, sf, tmp_path, job):
     for name in ("bar_landing", "api_payloads", "bar_history"):
         table = pq.read_table(f"{sf}/{name}.parquet")
