@@ -151,6 +151,7 @@ def test_payload_screening_restart_neither_loses_nor_repeats(spark, sf, tmp_path
         "stream_latest_bar_state",
         "stream_payload_screening",
         "stream_reject_alerts",
+        "stream_run_bar_counts",
     ],
 )
 def test_table_kept_as_a_folder_of_files_is_read(spark, sf, tmp_path, job):
